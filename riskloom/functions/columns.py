@@ -29,9 +29,13 @@ def round_half_even(c: str | Column, places: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+# White-space characters stripped from both ends of a cell: blank, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def trim_ws(c: str | Column) -> Column:
     """Strip leading and trailing white space of any kind, not only blanks."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_numeral(text: Column) -> Column:

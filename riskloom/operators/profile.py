@@ -146,3 +146,10 @@ def bmi_consistency(features: DataFrame, tolerance: float = preset.BMI_CONSISTEN
         round_half_even(from_measures, 4).alias("bmi_from_measures"),
         round_half_even(gap, 4).alias("gap"),
     )
+
+
+def null_cell_count(features: DataFrame, by: str = "survey_year", columns=None) -> DataFrame:
+    """Null cells per year over the given columns (default the ten derived columns), and their total."""
+    columns = columns or preset.DERIVED_COLUMNS
+    agg = features.groupBy(by).agg(*[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns])
+    return agg.select(by, sum(F.col(f"null_{c}") for c in columns).cast("bigint").alias("null_cells"))

@@ -20,7 +20,7 @@ from riskloom.operators import registry
 from riskloom.operators.validation import (
     parse_requests,
     request_decisions,
-    typed_record,
+    typed_values,
     validate_score_batches,
 )
 
@@ -65,13 +65,14 @@ def label_text(code: Column) -> Column:
 
 def accepted_records(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed records of accepted requests: ``request_id``, ``position``, ``total`` and the features."""
-    decided = request_decisions(parse_requests(requests, dedupe)).where("accepted")
+    decided = request_decisions(parse_requests(requests)).where("accepted")
     records = decided.select(
-        "request_id", F.col("n_records").alias("total"), F.posexplode("records").alias("position", "record")
+        "request_id", F.col("n_records").alias("total"), F.posexplode("values").alias("position", "v")
     )
-    return records.select(
-        "request_id", F.col("position").cast("int").alias("position"), "total", *typed_record(F.col("record"))
+    typed = records.select(
+        "request_id", F.col("position").cast("int").alias("position"), "total", *typed_values(F.col("v"))
     ).drop("valid", "errors")
+    return typed.dropDuplicates(["request_id", "position"]) if dedupe else typed
 
 
 def score_records(records: DataFrame, serving: ServingModel, scored_at: _dt.datetime | None = None) -> DataFrame:

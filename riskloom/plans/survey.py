@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from riskloom import preset
 from riskloom.operators import profile, survey
 from riskloom.session import scratch_path
-from riskloom.sources import read_table, write_partitioned
+from riskloom.sources import read_table, spread, write_partitioned
 
 SURVEY_TABLE = "survey_responses"
 
 
 def raw_survey(spark: SparkSession, root: str) -> DataFrame:
-    """The raw survey records of ``root``."""
-    return read_table(spark, root, SURVEY_TABLE)
+    """The raw survey records of ``root``, spread over the cluster when stored in few row groups."""
+    return spread(read_table(spark, root, SURVEY_TABLE), "record_id")
 
 
 def clean_features(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +85,11 @@ def bmi_consistency(spark: SparkSession, root: str, tolerance: float = preset.BM
     return profile.bmi_consistency(clean_features(spark, root), tolerance)
 
 
+def null_cell_count(spark: SparkSession, root: str) -> DataFrame:
+    """Null cells of the clean feature table per survey year (0 by construction, checked by one pass)."""
+    return profile.null_cell_count(clean_features(spark, root))
+
+
 @dataclass
 class PreprocessResult:
     """Outputs of one preprocessing run."""

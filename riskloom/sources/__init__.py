@@ -3,7 +3,8 @@
 from riskloom.sources.tables import (
     read_csv_survey,
     read_table,
+    spread,
     write_partitioned,
 )
 
-__all__ = ["read_csv_survey", "read_table", "write_partitioned"]
+__all__ = ["read_csv_survey", "read_table", "spread", "write_partitioned"]

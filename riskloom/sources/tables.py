@@ -37,6 +37,19 @@ def read_csv_survey(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over the cluster when the scan yields fewer partitions than cores.
+
+    A small table stored in a few row groups would otherwise be parsed by a
+    few tasks; a large table already has many more partitions than cores and
+    is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by the given columns, replacing only the partitions present."""
     (

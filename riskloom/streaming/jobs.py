@@ -140,7 +140,7 @@ def hourly_validation(requests: DataFrame, lateness: str = REQUEST_LATENESS) ->
     """Per UTC hour of ``received_at``: requests, accepted ones by count and records, rejections by reason."""
     unique = requests.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"]) \
         if requests.isStreaming else requests.dropDuplicates(["request_id"])
-    decided = request_decisions(parse_requests(unique, dedupe=False))
+    decided = request_decisions(parse_requests(unique))
     agg = decided.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if("accepted").alias("n_accepted"),

@@ -217,3 +217,60 @@ def test_odd_audit_laws(spark):
     kept = {a["survey_year"]: a["kept"] for a in audit if a["survey_year"] is not None}
     clean = {r["survey_year"]: r["count"] for r in survey.clean_features(spark, root).groupBy("survey_year").count().collect()}
     assert {y: n for y, n in kept.items() if n} == clean
+
+
+def test_csv_survey_round_trip(spark, sf001):
+    from riskloom.operators import survey as survey_ops
+    from riskloom.sources import read_csv_survey
+
+    raw = spark.read.parquet(f"{sf001}/survey_responses.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    years = [r["y"] for r in survey_ops.parse_raw_survey(raw).select(F.col("survey_year").alias("y")).distinct().collect()
+             if r["y"] is not None][:2]
+    for y in years:
+        part = survey_ops.parse_raw_survey(raw).where(F.col("survey_year") == y).select("record_id").join(raw, "record_id")
+        part.select(*preset.RAW_MEASURES).coalesce(1).write.option("header", True).csv(f"{folder}/hhs_women_{y}")
+    files = []
+    for y in years:
+        d = f"{folder}/hhs_women_{y}"
+        name = next(n for n in os.listdir(d) if n.endswith(".csv"))
+        target = f"{folder}/hhs_women_{y}.csv"
+        os.link(os.path.join(d, name), target)
+        files.append(target)
+    from_csv = survey_ops.clean_feature_table(read_csv_survey(spark, files)).drop("row_id")
+    from_parquet = survey_ops.clean_feature_table(raw).where(F.col("survey_year").isin(years)).drop("row_id")
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_rewriting_one_year_keeps_the_others(spark, sf001):
+    from riskloom.plans.survey import raw_survey, run_preprocess
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = raw_survey(spark, sf001)
+    first = run_preprocess(raw, out).features
+    counts = {r["survey_year"]: r["count"] for r in first.groupBy("survey_year").count().collect()}
+    year = max(counts)
+    only = raw.where(F.lower(F.col("source_file")).endswith(f"_{year}.csv"))
+    again = run_preprocess(only, out).features
+    after = {r["survey_year"]: r["count"] for r in again.groupBy("survey_year").count().collect()}
+    assert set(after) == set(counts)
+    assert all(after[y] == counts[y] for y in counts if y != year)
+    assert 0 < after[year] <= counts[year]
+
+
+def test_null_cell_count_is_zero(spark, sf001):
+    rows = survey.null_cell_count(spark, sf001).collect()
+    assert rows and all(r["null_cells"] == 0 for r in rows)
+
+
+def test_annual_pipeline_runs_end_to_end(spark, sf001):
+    from riskloom.plans.pipeline import annual_pipeline
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/annual"
+    row = annual_pipeline(spark, sf001, family="NaiveBayes", out_dir=out, families=["NaiveBayes"]).collect()[0]
+    assert row["reason"] == "first version" or row["promoted"] is False
+    stages = spark.read.parquet(f"{out}/stage_events").groupBy("stage").count().collect()
+    assert {r["stage"] for r in stages} >= {"None"}
+    base = spark.read.parquet(f"{out}/baselines")
+    assert base.where(F.col("survey_year") == row["survey_year"]).count() == 1
+    assert os.path.isdir(f"{out}/reports")
