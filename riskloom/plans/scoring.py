@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom import preset
 from riskloom.operators import scoring
 from riskloom.session import scratch_path
-from riskloom.sources import read_table
+from riskloom.plans.validation import score_requests as logged_requests
 
 
 def read_registry(spark: SparkSession, registry_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -54,11 +54,11 @@ def score_requests(
 
 def score_request_batches(spark: SparkSession, root: str, registry_dir: str, model_name: str) -> DataFrame:
     """Predictions of every record of every accepted logged request of ``root``."""
-    preds, _, _ = score_requests(spark, read_table(spark, root, "score_requests"), registry_dir, model_name)
+    preds, _, _ = score_requests(spark, logged_requests(spark, root), registry_dir, model_name)
     return preds
 
 
 def batch_response_envelope(spark: SparkSession, root: str, registry_dir: str, model_name: str) -> DataFrame:
     """One response per accepted logged request: count, version, ordered results, notice, time."""
-    preds, accepted, _ = score_requests(spark, read_table(spark, root, "score_requests"), registry_dir, model_name)
+    preds, accepted, _ = score_requests(spark, logged_requests(spark, root), registry_dir, model_name)
     return scoring.batch_envelope(preds, accepted)
