@@ -163,7 +163,7 @@ def run_trials(fit: Callable[[dict], PipelineModel], data: YearData, trials: lis
         return list(pool.map(one, trials))
 
 
-def choose(trials: list[dict], fallback: dict, score: str = "val_f1_macro") -> int | None:
+def choose(trials: list[dict], score: str = "val_f1_macro") -> int | None:
     """Index of the earliest trial with the largest score above 0, or None (use the fallback)."""
     best, best_i = 0.0, None
     for i, t in enumerate(trials):

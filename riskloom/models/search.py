@@ -15,7 +15,7 @@ from riskloom.models.data import YearData
 
 
 def _mark(trials: list[dict], fallback_index: int | None, key_match=None) -> list[dict]:
-    chosen = families.choose(trials, {})
+    chosen = families.choose(trials)
     if chosen is None and key_match is not None:
         chosen = next((i for i, t in enumerate(trials) if key_match(t)), fallback_index)
     if chosen is None:
@@ -45,7 +45,7 @@ def tune_forest(data: YearData, parallelism: int = 4) -> list[dict]:
         return families.fit_forest(data, p["n_trees"], p["max_depth"], min_leaf=1)
 
     s1 = families.run_trials(fit, data, stage1, parallelism)
-    best1 = families.choose(s1, {})
+    best1 = families.choose(s1)
     n_trees = s1[best1]["n_trees"] if best1 is not None else preset.FOREST_FALLBACK_SIZE
     s1 = [{**t, "chosen": i == best1} for i, t in enumerate(s1)]
     stage2 = [
@@ -53,7 +53,7 @@ def tune_forest(data: YearData, parallelism: int = 4) -> list[dict]:
         for i, d in enumerate(preset.FOREST_DEPTHS, start=1)
     ]
     s2 = families.run_trials(fit, data, stage2, parallelism)
-    best2 = families.choose(s2, {})
+    best2 = families.choose(s2)
     if best2 is None:
         best2 = next((i for i, t in enumerate(s2) if t["max_depth"] == preset.FOREST_FALLBACK_DEPTH), None)
     s2 = [{**t, "chosen": i == best2} for i, t in enumerate(s2)]

@@ -41,9 +41,9 @@ def score_requests(
     runs, events = read_registry(spark, registry_dir)
     serving = scoring.resolve_production_model(spark, events, runs, model_name)
     when = scored_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    scoring.rejected_requests(requests).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    scoring.rejected_requests(requests).write.parquet(f"{out_dir}/quarantine")
     preds = scoring.score_records(scoring.accepted_records(requests), serving, when)
-    preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    preds.write.parquet(f"{out_dir}/predictions")
     written = spark.read.parquet(f"{out_dir}/predictions")
     accepted = scoring.validate_score_batches(requests).where("accepted").select(
         "request_id", F.col("n_records").alias("total"), F.lit(serving.version).alias("model_version"),

@@ -209,7 +209,7 @@ def train_all(
     for fam, model, params in trained:
         run_id = uuid.uuid4().hex
         path = f"{out_dir}/models/{run_id}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         models[fam] = model
         run_rows.append((run_id, f"{fam}_{data.year}", experiment, fam, data.year,
                          dataset or f"{root}#survey_year={data.year}", path, "FINISHED", started,
@@ -281,7 +281,7 @@ def model_roundtrip_check(spark: SparkSession, root: str, year: int | None = Non
     parts = []
     for fam, model in models.items():
         path = f"{out_dir}/roundtrip/{fam}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         reloaded = PipelineModel.read().session(other).load(path)
         a = families.predict(model, test, ["row_id"]).select("row_id", *[F.col(c).alias(f"a_{c}") for c in ("p0", "p1", "p2", "prediction")])
         b = families.predict(reloaded, test, ["row_id"]).select("row_id", *[F.col(c).alias(f"b_{c}") for c in ("p0", "p1", "p2", "prediction")])

@@ -3,7 +3,7 @@
 Each stream deduplicates repeated keys with ``dropDuplicatesWithinWatermark``
 (state is bounded by the watermark, not by the history), keeps its state in
 a checkpoint folder so a restarted query resumes without loss or double
-counting, and writes each micro-batch idempotently.
+counting, and writes each micro-batch once into its own folder.
 """
 
 from __future__ import annotations
@@ -153,9 +153,21 @@ def hourly_validation(requests: DataFrame, lateness: str = REQUEST_LATENESS) ->
                       "n_too_many", "n_invalid_record", "n_records_accepted")
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite this micro-batch's own folder, so a replayed batch replaces itself."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write this micro-batch into its own folder once.
+
+    A batch replayed after a restart finds its folder committed and writes
+    nothing, so each batch's rows are kept exactly once and nothing is deleted.
+    """
+    folder = f"{path}/batch_id={batch_id}"
+    if not _committed(df.sparkSession, folder):
+        df.write.mode("append").parquet(folder)
 
 
 def start_hourly_validation(spark: SparkSession, requests_path: str, run: StreamRun, available_now: bool = True,
