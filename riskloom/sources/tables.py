@@ -44,8 +44,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     few tasks; a large table already has many more partitions than cores and
     is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores, key)
     return df
 
