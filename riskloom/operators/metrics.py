@@ -174,14 +174,17 @@ def approx_auc_ovr(
     label: str = "label",
     n_classes: int = 3,
     bins: int = 10000,
+    tolerance: float = 0.005,
 ) -> DataFrame:
-    """Approximate one-versus-rest ROC areas from a ``bins``-wide score histogram.
-
-    Pairs in different bins are ordered exactly; pairs in one bin count half.
-    The error of a class's area is at most half the share of positive-negative
-    pairs falling in a common bin, which for probabilities with up to four
-    decimals and 10,000 bins is essentially zero. The only shuffle is one
-    partial aggregation into at most ``bins + 1`` cells per group and class.
+    """One-versus-rest ROC areas from a ``bins``-wide score histogram, within ``tolerance`` of the exact ones.
+
+    Pairs in different bins are ordered exactly; pairs in one bin count half,
+    so a class's error is at most half the share of positive-negative pairs
+    that share a bin. That bound is computed with the histogram; the few
+    groups whose bound exceeds ``tolerance`` (scores crowded into a bin) are
+    computed exactly instead, so every value honours the tolerance. The
+    histogram is one partial aggregation into at most ``bins + 1`` cells per
+    group and class.
     """
     by = by or ["run_id"]
     keyed = _class_scores(scores, by, probability, label, n_classes)
@@ -191,7 +194,13 @@ def approx_auc_ovr(
     w = Window.partitionBy(*by, "k").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     pairs = hist.select(*by, "k", "p", "q", F.coalesce(F.sum("q").over(w), F.lit(0)).alias("neg_below"))
     areas = _area(pairs, by).withColumn("auc", F.least(F.greatest(F.col("auc"), F.lit(0.0)), F.lit(1.0)))
-    return _auc_wide(areas, by, n_classes)
+    bound = hist.groupBy(*by, "k").agg(
+        (F.lit(0.5) * safe_ratio(F.sum(F.col("p") * F.col("q")), F.sum("p") * F.sum("q"))).alias("bound")
+    )
+    loose = bound.where(F.col("bound") > F.lit(float(tolerance))).select(*by).distinct()
+    approx = _auc_wide(areas, by, n_classes).join(loose, by, "left_anti")
+    exact = auc_ovr(scores.join(loose, by, "left_semi"), by, probability, label, n_classes)
+    return approx.unionByName(exact)
 
 
 def metrics_report(scores: DataFrame, by: list[str] | None = None, places: int = 4) -> DataFrame:

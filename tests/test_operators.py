@@ -319,3 +319,20 @@ def test_class_weights_case(spark):
     df = spark.createDataFrame([(2020, k) for k in [0, 0, 0, 0, 1, 1, 2, 2]], "survey_year int, label int")
     w = {r["label"]: round(r["weight"], 4) for r in prepare.class_weights(df).collect()}
     assert w == {0: 0.6667, 1: 1.3333, 2: 1.3333}
+
+
+def test_approx_auc_falls_back_to_exact_when_scores_crowd(spark):
+    # Scores made up for the test: all inside one histogram bin, so the histogram alone would count every pair half.
+    rows = [("crowded", i % 2, [0.5 + i * 1e-7, 0.5 - i * 1e-7, 0.0], 0) for i in range(40)]
+    rows += [("spread", i % 3, [((i * 37) % 100) / 100.0, ((i * 53) % 100) / 100.0, ((i * 71) % 100) / 100.0], 0)
+             for i in range(90)]
+    df = spark.createDataFrame(rows, "run_id string, label int, probability array<double>, prediction int")
+    exact = {r["run_id"]: r for r in metrics.auc_ovr(df).collect()}
+    approx = {r["run_id"]: r for r in metrics.approx_auc_ovr(df).collect()}
+    assert set(approx) == {"crowded", "spread"}
+    for run in approx:
+        for k in range(3):
+            a, e = approx[run][f"auc_class{k}"], exact[run][f"auc_class{k}"]
+            assert (a is None) == (e is None)
+            if e is not None:
+                assert abs(a - e) <= 0.005
