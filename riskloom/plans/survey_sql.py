@@ -169,3 +169,16 @@ SELECT row_id, survey_year, bmi,
   round_even(weight_kg * 10000 / (height_cm * height_cm) * 10000, 0) / 10000 AS bmi_from_measures,
   round_even((bmi - weight_kg * 10000 / (height_cm * height_cm)) * 10000, 0) / 10000 AS gap
 FROM clean WHERE abs(bmi - weight_kg * 10000 / (height_cm * height_cm)) > CAST(1.0 AS DOUBLE)"""
+
+CLASS_SHARES = f"""WITH {STAGED_SURVEY}, counts AS (
+  SELECT survey_year, count(*) AS n_rows, count(*) FILTER (WHERE label = 0) AS n0,
+         count(*) FILTER (WHERE label = 1) AS n1, count(*) FILTER (WHERE label = 2) AS n2
+  FROM clean GROUP BY survey_year
+)
+SELECT survey_year, n_rows,
+  map_from_entries(list_filter([
+    CASE WHEN n0 > 0 THEN {{'key': 0, 'value': round_even(CAST(n0 AS DOUBLE) / n_rows * 10000, 0) / 10000}} END,
+    CASE WHEN n1 > 0 THEN {{'key': 1, 'value': round_even(CAST(n1 AS DOUBLE) / n_rows * 10000, 0) / 10000}} END,
+    CASE WHEN n2 > 0 THEN {{'key': 2, 'value': round_even(CAST(n2 AS DOUBLE) / n_rows * 10000, 0) / 10000}} END],
+    lambda x: x IS NOT NULL)) AS shares
+FROM counts"""
