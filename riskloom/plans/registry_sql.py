@@ -100,3 +100,36 @@ numbered AS (
 SELECT model_name, CAST(version AS INTEGER) AS version, run_id, 'None' AS stage,
   CAST((SELECT m FROM mx) + row_number() OVER (ORDER BY model_name, version) AS BIGINT) AS event_seq
 FROM numbered"""
+
+
+def _retirement_check() -> str:
+    from riskloom.plans.drift_sql import _YEAR_DRIFT
+
+    return f"""{_YEAR_DRIFT}, {_STAGES}, prod AS (
+  SELECT model_name, version, max(event_seq) AS prod_seq
+  FROM (SELECT DISTINCT * FROM stage_events) WHERE stage = 'Production' GROUP BY model_name, version
+), champ_seq AS (
+  SELECT c.model_name, c.version, c.f1_macro, p.prod_seq FROM champion c JOIN prod p USING (model_name, version)
+), prev AS (
+  SELECT c.model_name, arg_max(p.version, p.prod_seq) AS previous_version
+  FROM champ_seq c JOIN prod p ON p.model_name = c.model_name AND p.version <> c.version AND p.prod_seq < c.prod_seq
+  GROUP BY c.model_name
+), prev_f1 AS (
+  SELECT v.model_name, v.previous_version, r.f1_macro AS pf1
+  FROM prev v JOIN stages s ON s.model_name = v.model_name AND s.version = v.previous_version
+  LEFT JOIN model_runs r ON r.run_id = s.run_id
+), latest AS (SELECT bmi_alert FROM ruled ORDER BY survey_year DESC LIMIT 1), base AS (
+  SELECT c.model_name, CAST(c.version AS INTEGER) AS champion_version,
+    CAST(v.previous_version AS INTEGER) AS previous_version, coalesce(c.f1_macro, 0.0) AS f1,
+    CASE WHEN v.previous_version IS NOT NULL THEN coalesce(v.pf1, 0.0) END AS prev_f1,
+    (SELECT bmi_alert FROM latest) AS drift_alert
+  FROM champ_seq c LEFT JOIN prev_f1 v USING (model_name)
+), fall AS (
+  SELECT *, CASE WHEN prev_f1 <> 0 THEN 100.0 * (prev_f1 - f1) / prev_f1 END AS f1_fall_pct FROM base
+)
+SELECT model_name, champion_version, previous_version, f1, prev_f1, f1_fall_pct, drift_alert,
+  coalesce(f1_fall_pct > CAST(5.0 AS DOUBLE), FALSE) OR drift_alert AS retire
+FROM fall"""
+
+
+RETIREMENT_CHECK = _retirement_check()
