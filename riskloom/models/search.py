@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from riskloom import preset
 from riskloom.models import families
 from riskloom.models.data import YearData
+from riskloom.operators import bayes
 
 
 def _mark(trials: list[dict], fallback_index: int | None, key_match=None) -> list[dict]:
@@ -81,13 +84,16 @@ def tune_boosting(data: YearData, rates=preset.BOOST_RATES, rounds: int = preset
 
 
 def tune_naive_bayes(data: YearData, smoothings=preset.NB_SMOOTHINGS) -> list[dict]:
-    """Variance-smoothing trials of Gaussian naive Bayes from one pass of train statistics."""
-    moments = families.naive_bayes_moments(data)
-    trials = [{"trial_no": i, "var_smoothing": float(v)} for i, v in enumerate(smoothings, start=1)]
-    val = data.part("validation")
-    scored = [
-        {**t, "val_f1_macro": families.macro_f1(
-            families.predict(families.naive_bayes_model(data, moments, t["var_smoothing"]), val))}
-        for t in trials
-    ]
+    """Variance-smoothing trials of Gaussian naive Bayes, all scored in one pass over validation rows."""
+    prefix = families.input_stages(data, scaled=True)[:1]
+
+    def scaled(name: str):
+        return families.apply(prefix, data.part(name)).select(
+            "survey_year", "label", *[F.col(f"z_{f}").alias(f) for f in preset.FEATURES]
+        )
+
+    f1 = {int(r["trial_no"]): float(r["val_f1_macro"])
+          for r in bayes.nb_trial_f1(scaled("train"), scaled("validation"), list(smoothings)).collect()}
+    scored = [{"trial_no": i, "var_smoothing": float(v), "val_f1_macro": f1.get(i, 0.0)}
+              for i, v in enumerate(smoothings, start=1)]
     return _mark(scored, preset.NB_FALLBACK_TRIAL - 1)
