@@ -138,3 +138,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def text_of(column: str) -> Column:
     """The text of ``column``, with null as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ``doc_id`` of ``dropped``; rows with a null id stay.
+
+    The dropped ids grow with the corpus, so both sides are shuffled at every size.
+    """
+    return docs.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)

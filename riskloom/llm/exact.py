@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_of
+from riskloom.llm.common import stored, text_of, without
 from riskloom.sources.tables import read_table
 
 HEAD_BYTES = 64
@@ -45,7 +45,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``text_sha256`` (of the compared text). Rows repeated under one ``doc_id``
     count and are returned one by one.
 
-    A group of copies of any size is only ever counted by partial aggregation;
+    Whole texts are shuffled once, by their first digit. A group of copies of any size is only ever counted by partial aggregation;
     its rows are joined with stored keys, so adaptive execution can split them.
     """
     text = text_of("text")
@@ -65,9 +65,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     alone = heads.join(shared, key, "left_anti")
 
     # Rows whose head is shared, with the text after the head; ended ones are groups already.
+    # The list of heads grows with the corpus, so it is not broadcast even where it is small.
     long = shared.where(F.col("n_bytes") > HEAD_BYTES)
     open_rows = stored(
-        keyed.join(long, key).select(
+        keyed.join(long.hint("merge"), key).select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id", "n_points", "text_sha256", "n_bytes", "group",
             F.substring("plain", HEAD_BYTES + 1, 2**31 - 1).alias("rest"),
@@ -124,8 +125,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with one document of each group of equal texts; the stage of the corpus pipeline."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, exact_duplicates(docs).where("not kept"))
 
 
 def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
