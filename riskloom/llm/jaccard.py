@@ -18,7 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import block_pairs, connected_components, local_roots, sorted_groups, stored, text_of
+from riskloom.llm.common import (
+    block_pairs,
+    connected_components,
+    local_roots,
+    sorted_groups,
+    stored,
+    text_of,
+    without,
+)
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
@@ -252,8 +260,7 @@ def near_duplicates(
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; a stage of the corpus pipeline."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs).where("not kept"))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -11,15 +11,14 @@ of the text, so a score is the sum of one weight per statistic.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_of
+from riskloom.llm.common import text_of
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
@@ -61,18 +60,9 @@ def text_statistics(text: str) -> list[float]:
     return [*shares, len(text) / n, again, common, 1 - len(set(lines)) / len(lines), float(np.log1p(n))]
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out`` and the ``statistics`` of every document's whole text; null counts as empty."""
-    ship_package(docs.sparkSession)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array([text_statistics(t.as_py()) for t in batch.column(2)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], values], ["doc_id", "held_out", "statistics"])
-
-    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
-    rows = docs.select(F.col("doc_id").cast("bigint"), (remainder == HELD_OUT_FOLD).alias("held_out"), text_of("text"))
-    return rows.mapInArrow(measure, "doc_id bigint, held_out boolean, statistics array<double>")
+def _held_out() -> Column:
+    """Whether a document is in the fold that no fit may use."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT_FOLD
 
 
 @dataclass
@@ -152,8 +142,12 @@ def calibrate(model: AdditiveModel, values: np.ndarray, good: np.ndarray, prior:
         model.weights, model.constant = model.weights * fit[0], model.constant * fit[0] + fit[1]
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, threshold: float = THRESHOLD) -> DataFrame:
-    """Score every document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
+def _statistics(text: pd.Series) -> pd.Series:
+    return text.map(text_statistics)
+
+
+def quality_score(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Column:
+    """Fit the model and return the score of the column ``text`` as an expression; null counts as empty.
 
     ``labels`` has ``doc_id`` and ``quality``; only rows with quality 1 outside the
     held-out fold serve as positives. The class prior is the share of quality 1 among the
@@ -161,37 +155,45 @@ def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     texts each, those with the smallest hashes of their ids, are used to fit; all texts are scored.
     Null labels are ignored. Without any positive every score is the prior, or 0.5.
     """
-    spark = docs.sparkSession
-    rows = stored(document_statistics(docs), "text-statistics")
-    order = F.xxhash64("doc_id")
-    usable = rows.where("not held_out and doc_id is not null")
-    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = usable.join(marked, "doc_id")
-    share = known.agg(F.avg("quality")).first()[0]
+    ship_package(docs.sparkSession)
+    marked = labels.where("quality is not null and doc_id is not null").where(~_held_out())
+    marked = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    share = marked.agg(F.avg("quality")).first()[0]
     prior = min(0.99, max(0.01, 0.5 if share is None else share))
-    sample = lambda df: df.orderBy(order).limit(fit_rows).collect()
-    statistics = lambda found: np.array([r["statistics"] for r in found])
-    positive = sample(known.where("quality = 1"))
+    # Only ids are sampled from the whole table; then the texts of the sample are read.
+    some = lambda df: df.orderBy(F.xxhash64("doc_id")).limit(fit_rows)
+    usable = docs.select("doc_id").where("doc_id is not null").where(~_held_out())
+    sample = (
+        some(marked).select("doc_id", "quality", F.lit("labelled").alias("use"))
+        .union(some(marked.where("quality = 1")).select("doc_id", "quality", F.lit("positive")))
+        .union(some(usable).select("doc_id", F.lit(None), F.lit("unlabelled")))
+    )
+    texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(sample), "doc_id")
+    measured = texts.withColumn("statistics", F.pandas_udf(_statistics, "array<double>")("text")).drop("text", "doc_id").toPandas()
+    rows = {use: np.array(part["statistics"].tolist()) for use, part in measured.groupby("use")}
     model = None
-    if positive:
-        model = fit_positive_unlabelled(statistics(positive), statistics(sample(usable)), prior)
-        labelled = sample(known)
-        calibrate(model, statistics(labelled), np.array([r["quality"] == 1 for r in labelled], float), prior)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.array(batch.column("statistics").to_pylist(), dtype=float)
-            found = model.scores(values) if model else np.full(batch.num_rows, prior)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found)], ["doc_id", "held_out", "score"])
-
-    scored = rows.mapInArrow(score, "doc_id bigint, held_out boolean, score double")
+    if "positive" in rows:
+        model = fit_positive_unlabelled(rows["positive"], rows["unlabelled"], prior)
+        good = measured.loc[measured["use"] == "labelled", "quality"].to_numpy() == 1
+        calibrate(model, rows["labelled"], good.astype(float), prior)
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series) -> pd.Series:
+        values = np.array([text_statistics(t) for t in text]).reshape(len(text), -1)
+        return pd.Series(model.scores(values) if model else np.full(len(text), prior))
+
+    return score(text_of("text"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1)."""
+    scored = docs.select(F.col("doc_id").cast("bigint"), _held_out().alias("held_out"), quality_score(docs, labels, fit_rows).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without those predicted bad; a stage of the corpus pipeline."""
-    bad = quality_scores(docs, read_table(spark, root, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(quality_score(docs, read_table(spark, root, "labels")) >= THRESHOLD)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, least_words
     runs = hashed.select("key", F.posexplode("runs").alias("start", "run"))
     shared = runs.where("run is not null").groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     shared = stored(shared.where(F.col("first") != F.col("last")).drop("last"), "shared-runs")
-    later = runs.join(shared, "run").where(F.col("key") != F.col("first")).select("key", "start")
+    later = runs.join(shared.hint("merge"), "run").where(F.col("key") != F.col("first")).select("key", "start")
     later = later.union(runs.where("run is null").select("key", "start"))
     starts = later.groupBy("key").agg(F.collect_set("start").alias("starts"))
 
@@ -109,7 +109,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, least_words
         return pd.DataFrame(done, columns=["text", "n"])
 
     kept = [c for c in docs.columns if c not in ("text", "removed_sentences")]
-    rows = docs.select(F.struct(*kept).alias("doc"), "text", key.alias("key")).join(starts, "key", "left")
+    rows = docs.select(F.struct(*kept).alias("doc"), "text", key.alias("key")).join(starts.hint("merge"), "key", "left")
     touched = F.when(F.col("starts").isNotNull(), text_of("text"))
     rows = rows.withColumn("clean", clean(touched, "starts"))
     text = F.when(F.col("clean.n") > 0, F.col("clean.text")).otherwise(F.col("text")).alias("text")
