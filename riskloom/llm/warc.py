@@ -112,17 +112,14 @@ def read_records(spark: SparkSession, path: str, run: str | None = None) -> Data
     """Records of the archives under ``path``, one row each.
 
     With the ``run`` that :func:`write_archives` returned, records split exactly.
-    Without it any version line after two line breaks starts a record, so a payload
-    that quotes one is cut; ``complete`` is false where a block is shorter than its
+    Without it any version line starts a record, so a payload that quotes one is cut; ``complete`` is false where a block is shorter than its
     ``Content-Length``. Returns ``type``, ``record_id``, ``concurrent_to``, ``refers_to``,
     ``url``, ``digest``, ``block`` (binary) and ``complete``.
     """
+    # The separator starts with the version line, not with the line breaks before it: a block may
+    # end in line breaks too, and the text source can miss a separator that overlaps with them.
     start = f"{VERSION}{CRLF}" + (f"WARC-Warcinfo-ID: <urn:uuid:{run}>{CRLF}" if run else "")
-    raw = spark.read.option("lineSep", CRLF * 2 + start).text(path)
-    # The first record of a file still has its own start.
-    value = F.when(F.startswith("value", F.lit(start)), F.substring("value", len(start) + 1, 2**31 - 1)).otherwise(
-        F.col("value")
-    )
+    raw = spark.read.option("lineSep", start).text(path).where("value != ''")
     head = F.substring_index("value", CRLF * 2, 1)
     field = lambda name: F.nullif(
         F.regexp_extract("head", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit("")
@@ -130,8 +127,7 @@ def read_records(spark: SparkSession, path: str, run: str | None = None) -> Data
     plain = lambda name: F.regexp_replace(field(name), "^<|>$", "")
     length = F.coalesce(field("Content-Length").try_cast("int"), F.lit(0))
     return (
-        raw.select(value.alias("value"))
-        .select("value", head.alias("head"))
+        raw.select("value", head.alias("head"))
         .select(
             field("WARC-Type").alias("type"),
             plain("WARC-Record-ID").alias("record_id"),
