@@ -40,6 +40,12 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
     last = int(end).to_bytes(4, "little")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "piece", "start", "length", "ids"]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokens.word_encoder(vocabulary)
         for batch in batches:
@@ -49,10 +55,11 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            names = ["doc_id", "piece", "start", "length", "ids"]
-            columns = zip(*rows) if rows else [[] for _ in names]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                if len(rows) >= 1000:
+                    yield batch_of(rows)
+                    rows = []
+            if rows:
+                yield batch_of(rows)
 
     return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(cut, schema)
 

@@ -25,7 +25,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded words kept per Python worker; a full cache starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
