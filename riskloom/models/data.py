@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -47,19 +46,19 @@ def prepare_year(
     features: DataFrame,
     year: int,
     seed: int = preset.SPLIT_SEED,
-    rows_per_partition: int = 250_000,
+    partitions: int = 16,
 ) -> YearData:
     """Split one year's clean rows and compute the train statistics.
 
-    The rows are spread over ``ceil(n / rows_per_partition)`` partitions, so
-    a small year trains without thousands of empty tasks and a large one
-    keeps partitions of bounded size.
+    MLlib draws its samples per partition and in row order, so the rows are
+    spread by key over a given number of partitions and sorted there; equal
+    data and seed then give equal models. Raise ``partitions`` for large years.
     """
     split = prepare.stratified_split(features.where(F.col("survey_year") == F.lit(year)), seed)
     n = split.count()
     if n == 0:
         raise ValueError(f"no clean rows for survey year {year}")
-    split = split.repartition(max(1, math.ceil(n / rows_per_partition)))
+    split = split.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     train = split.where(F.col("split") == "train")
     stats = prepare.scaling_wide(train).collect()[0]
     means = {f: float(stats[f"mean_{f}"]) for f in preset.FEATURES}

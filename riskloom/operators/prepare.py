@@ -92,10 +92,11 @@ def feature_scaling_stats(rows: DataFrame, by: str = "survey_year", features=pre
 def standardize(rows: DataFrame, stats_wide: DataFrame, by: str = "survey_year", features=preset.FEATURES) -> DataFrame:
     """Replace each feature by ``(x - mean) / scale`` of its year; other columns are kept.
 
-    ``stats_wide`` has one row per year (see :func:`scaling_wide`); Spark's
-    adaptive execution broadcasts it once its actual size is known.
+    ``stats_wide`` has one row per four-digit year (see :func:`scaling_wide`), so
+    at most 10,000 rows are broadcast.
     """
-    joined = rows.join(stats_wide.select(by, *[f"mean_{f}" for f in features], *[f"scale_{f}" for f in features]), by)
+    stats = stats_wide.select(by, *[f"mean_{f}" for f in features], *[f"scale_{f}" for f in features])
+    joined = rows.join(F.broadcast(stats), by)
     others = [c for c in rows.columns if c not in features and c != by]
     return joined.select(
         by,

@@ -45,7 +45,7 @@ def class_distribution(features: DataFrame, by: str = "survey_year") -> DataFram
         *[F.struct(F.lit(k).alias("label"), F.col(f"n{k}").alias("n")) for k in preset.CLASSES]
     )
     long = wide.select(by, "n_rows", F.inline(entries))
-    pct = round_half_even(F.lit(100.0) * safe_ratio(F.col("n"), F.col("n_rows")), 1)
+    pct = round_half_even(safe_ratio(F.lit(100) * F.col("n"), F.col("n_rows")), 1)
     return long.select(by, "label", "n", F.coalesce(pct, F.lit(0.0)).alias("pct"))
 
 
@@ -136,8 +136,8 @@ def priority_segments(features: DataFrame) -> DataFrame:
 
 
 def bmi_consistency(features: DataFrame, tolerance: float = preset.BMI_CONSISTENCY_TOLERANCE) -> DataFrame:
-    """Rows whose recorded BMI differs from weight / height^2 by more than ``tolerance``."""
-    from_measures = F.col("weight_kg") * F.lit(10000.0) / (F.col("height_cm") * F.col("height_cm"))
+    """Rows whose recorded BMI differs from weight / height^2 by more than ``tolerance``; a height of 0 gives no BMI."""
+    from_measures = F.try_divide(F.col("weight_kg") * F.lit(10000.0), F.col("height_cm") * F.col("height_cm"))
     gap = F.col("bmi") - from_measures
     return features.where(F.abs(gap) > F.lit(float(tolerance))).select(
         "row_id",

@@ -8,12 +8,17 @@ from riskloom.operators import registry
 from riskloom.plans.drift import latest_year_bmi_alert
 from riskloom.session import scratch_path
 from riskloom.sources import read_table
+from riskloom.sources.tables import path_exists
 
 
-def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _tables(spark: SparkSession, root: str, store: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requests, stage events and runs of ``root``; the events go on in the folder ``store``."""
+    events = read_table(spark, root, "stage_events")
+    if store is not None and path_exists(spark, f"{store}/stage_events"):
+        events = events.unionByName(spark.read.parquet(f"{store}/stage_events"), allowMissingColumns=True)
     return (
         read_table(spark, root, "promotion_requests"),
-        read_table(spark, root, "stage_events"),
+        events,
         read_table(spark, root, "model_runs"),
     )
 
@@ -47,11 +52,11 @@ def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_and_promote(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply all promotion requests in order and append the stage changes in one write.
 
-    New events are appended to ``<out_dir>/stage_events``; the decisions are
-    returned.
+    Events that earlier runs added to ``<out_dir>/stage_events`` count, and the new
+    ones are appended there; the decisions are returned.
     """
     out_dir = out_dir or scratch_path(spark, "registry")
-    requests, events, runs = _tables(spark, root)
+    requests, events, runs = _tables(spark, root, out_dir)
     decisions, new_events = registry.evaluate_and_promote(requests, events, runs)
     new_events.write.mode("append").parquet(f"{out_dir}/stage_events")
     return decisions
@@ -60,7 +65,7 @@ def evaluate_and_promote(spark: SparkSession, root: str, out_dir: str | None = N
 def register_new_versions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Register finished runs without a version; appends their events and returns them."""
     out_dir = out_dir or scratch_path(spark, "registry")
-    _, events, runs = _tables(spark, root)
+    _, events, runs = _tables(spark, root, out_dir)
     new = registry.register_new_versions(runs, events).checkpoint(eager=True)
     new.write.mode("append").parquet(f"{out_dir}/stage_events")
     return new

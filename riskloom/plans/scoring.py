@@ -40,7 +40,7 @@ def score_requests(
     out_dir = out_dir or scratch_path(spark, "scoring")
     runs, events = read_registry(spark, registry_dir)
     serving = scoring.resolve_production_model(spark, events, runs, model_name)
-    when = scored_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    when = scored_at or dt.datetime.now(dt.timezone.utc)
     scoring.rejected_requests(requests).write.parquet(f"{out_dir}/quarantine")
     preds = scoring.score_records(scoring.accepted_records(requests), serving, when)
     preds.write.parquet(f"{out_dir}/predictions")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import preset
 from riskloom.session import scratch_path, ship_package
+from riskloom.sources.tables import path_exists
 from riskloom.streaming import jobs
 
 
@@ -19,7 +20,6 @@ def _baseline(spark: SparkSession, root: str, base_year: int) -> tuple[float, fl
         spark.read.parquet(_table_path(root, "baselines"))
         .where(F.col("survey_year") == base_year)
         .select("bmi_mean", "share2")
-        .limit(1)
         .collect()
     )
     if not rows:
@@ -41,10 +41,9 @@ def prediction_drift_stream(spark: SparkSession, root: str, base_year: int = pre
     query.awaitTermination()
     watermark = jobs.query_watermark(query)
     opened = jobs.open_days(spark, log_path, watermark, base_bmi, base_share2)
-    try:
-        closed = spark.read.parquet(run.sink)
-    except Exception:
+    if not path_exists(spark, f"{run.sink}/_spark_metadata"):
         return opened
+    closed = spark.read.schema(opened.schema).parquet(run.sink)
     keys = closed.select("window_start", "model_version")
     return closed.select(*opened.columns).unionByName(opened.join(keys, ["window_start", "model_version"], "left_anti"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,12 @@ from riskloom.sources import read_table, spread, write_partitioned
 
 SURVEY_TABLE = "survey_responses"
 
+#: Needed to read a quarantine in which no run has put any row.
+QUARANTINE_SCHEMA = (
+    "record_id bigint, source_file string, reasons array<string>, estrato string, altitud string, "
+    "hs05_0097 string, survey_year int, processed_at timestamp"
+)
+
 
 def raw_survey(spark: SparkSession, root: str) -> DataFrame:
     """The raw survey records of ``root``, spread over the cluster when stored in few row groups."""
@@ -106,12 +113,13 @@ def run_preprocess(raw: DataFrame, out_dir: str) -> PreprocessResult:
 
     The feature table is written partitioned by ``survey_year`` with dynamic
     partition overwrite, so processing a year again replaces only that year.
-    Quarantined rows are written with their reasons the same way. The audit
-    and class counts are computed from the written table.
+    Quarantined rows are added with their reasons; :func:`quarantined_rows` reads those
+    of each file's last run. The audit and class counts are computed from the written table.
     """
     spark = raw.sparkSession
     features_path = f"{out_dir}/features"
     quarantine_path = f"{out_dir}/quarantine"
+    processed = F.lit(dt.datetime.now(dt.timezone.utc)).alias("processed_at")
     staged = survey.stage_survey(raw)
     quarantined = staged.where(F.col("eligible") & F.col("quarantined")).select(
         "record_id",
@@ -120,9 +128,11 @@ def run_preprocess(raw: DataFrame, out_dir: str) -> PreprocessResult:
         F.col("estrato").cast("string"),
         F.col("altitud").cast("string"),
         F.col("hs05_0097").cast("string"),
-        F.coalesce(F.col("survey_year"), F.lit(-1)).alias("survey_year"),
+        "survey_year",
+        processed,
     )
-    write_partitioned(quarantined, quarantine_path, ["survey_year"])
+    quarantined.write.mode("append").parquet(f"{quarantine_path}/rows")
+    raw.select("source_file", processed).distinct().write.mode("append").parquet(f"{quarantine_path}/files")
     write_partitioned(survey.clean_feature_table(raw), features_path, ["survey_year"])
     written = spark.read.parquet(features_path).select(
         "row_id", F.col("survey_year").cast("int"), *preset.DERIVED_COLUMNS
@@ -137,8 +147,21 @@ def run_preprocess(raw: DataFrame, out_dir: str) -> PreprocessResult:
     )
 
 
+def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows in quarantine under ``out_dir``: those found when their source file was last processed."""
+    files = spark.read.parquet(f"{out_dir}/quarantine/files")
+    last = files.groupBy("source_file").agg(F.max("processed_at").alias("processed_at"))
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine/rows").join(last, ["source_file", "processed_at"])
+
+
 def preprocess_survey(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the clean yearly feature table; returns the table as written."""
+    """Build and write the clean yearly feature table; returns the table as written.
+
+    The row audit and the class counts of the run are added to ``audit`` and
+    ``class_counts`` under ``out_dir``.
+    """
     out_dir = out_dir or scratch_path(spark, "preprocess")
     result = run_preprocess(raw_survey(spark, root), out_dir)
+    for name, report in (("audit", result.audit), ("class_counts", result.class_counts)):
+        report.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}/{name}")
     return result.features

@@ -23,14 +23,22 @@ from riskloom.operators import metrics, registry
 from riskloom.operators.validation import validate_score_records
 from riskloom.plans.survey import clean_features
 from riskloom.session import scratch_path, ship_package
+from riskloom.sources.tables import path_exists
 
 PREDICTION_COLUMNS = ["row_id", "survey_year", "label", "p0", "p1", "p2", "prediction"]
 
 
-def year_data(spark: SparkSession, root: str, year: int | None = None, seed: int = preset.SPLIT_SEED) -> YearData:
-    """Split training data of ``year`` (default the latest) from the raw survey table of ``root``."""
+def year_data(
+    spark: SparkSession, root: str, year: int | None = None, seed: int = preset.SPLIT_SEED, features: DataFrame | None = None
+) -> YearData:
+    """Split training data of ``year`` (default the latest).
+
+    ``features`` is a stored feature table; without it, one is built from the raw survey
+    table of ``root`` and written once, as training reads it several times.
+    """
     ship_package(spark)
-    features = clean_features(spark, root)
+    if features is None:
+        features = clean_features(spark, root).checkpoint(eager=True)
     return prepare_year(features, latest_year(features) if year is None else year, seed)
 
 
@@ -122,8 +130,7 @@ def tune_naive_bayes_year(spark: SparkSession, root: str, year: int | None = Non
 def _fit_tree(data: YearData):
     depth = search.chosen(search.tune_tree(data))["max_depth"]
     return families.fit_tree(data, depth), {
-        "max_depth": str(depth), "min_samples_leaf": str(preset.TREE_MIN_LEAF),
-        "min_samples_split": str(preset.TREE_MIN_SPLIT), "class_weight": "balanced"}
+        "max_depth": str(depth), "min_samples_leaf": str(preset.TREE_MIN_LEAF), "class_weight": "balanced"}
 
 
 def _fit_forest(data: YearData):
@@ -192,6 +199,7 @@ def train_all(
     experiment: str = "riskloom",
     dataset: str | None = None,
     names=preset.FAMILIES,
+    features: DataFrame | None = None,
 ) -> tuple[DataFrame, dict[str, PipelineModel], YearData, str]:
     """Train, test, log, save and register all five families for one survey year.
 
@@ -202,9 +210,9 @@ def train_all(
     ranked metrics, the models, the year's data and ``out_dir``.
     """
     out_dir = out_dir or scratch_path(spark, "training")
-    data = year_data(spark, root, year)
+    data = year_data(spark, root, year, features=features)
     trained = train_families(data, names)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     run_rows, scored, models = [], [], {}
     for fam, model, params in trained:
         run_id = uuid.uuid4().hex
@@ -225,9 +233,9 @@ def train_all(
     runs_logged = runs.join(report.drop("family", "n_rows"), "run_id")
     runs_logged.write.mode("append").parquet(f"{out_dir}/model_runs")
     events_path = f"{out_dir}/stage_events"
-    try:
+    if path_exists(spark, events_path):
         events = spark.read.parquet(events_path)
-    except Exception:
+    else:
         events = spark.createDataFrame([], "event_seq bigint, model_name string, version int, run_id string, "
                                            "stage string, event_ts timestamp")
     new_events = registry.register_new_versions(spark.read.parquet(f"{out_dir}/model_runs"), events)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_csv_survey(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read headed survey CSV files with every cell as text.
 
-    Columns are selected by name, so extra or reordered columns do no harm.
+    Files are grouped by their header and each group is read with its own, so extra
+    or reordered columns do no harm.
     ``source_file`` is the file each row came from, which carries the survey
     wave; ``record_id`` is a stable hash of the file and the row's cells, for
     files that carry no record key of their own.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    files = spark.read.text(paths).inputFiles()
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        headers.setdefault(tuple(spark.read.option("header", True).csv(file).columns), []).append(file)
+    parts = [_csv_cells(spark.read.option("header", True).csv(same)) for same in headers.values()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _csv_cells(raw: DataFrame) -> DataFrame:
+    """Key, source and measures of files that share one header."""
     present = set(raw.columns)
     cells = [
         (F.col(c) if c in present else F.lit(None).cast("string")).alias(c)
@@ -31,27 +42,29 @@ def read_csv_survey(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     ]
     file_col = F.col("_metadata.file_path")
     return raw.select(
-        F.xxhash64(file_col, *[F.col(c) for c in raw.columns]).alias("record_id"),
+        F.xxhash64(file_col, *[F.col(c) for c in sorted(raw.columns)]).alias("record_id"),
         file_col.alias("source_file"),
         *cells,
     )
 
 
+#: Setting that names the number of partitions raw tables are spread over after reading.
+INPUT_PARTITIONS = "spark.riskloom.inputPartitions"
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over the cluster when the scan yields fewer partitions than cores.
+    """Hash-spread rows over as many partitions as ``INPUT_PARTITIONS`` names; unset, the scan stays as it is.
 
-    A small table stored in a few row groups would otherwise be parsed by a
-    few tasks; a large table already has many more partitions than cores and
-    is left as it is.
+    Of use where a table is stored in a few large row groups, each read by one task.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores, key)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions), key) if partitions else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; any other failure to look is raised."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:

@@ -19,6 +19,7 @@ from riskloom import preset
 from riskloom.functions import round_half_even, safe_ratio
 from riskloom.operators import scoring
 from riskloom.operators.validation import parse_requests, request_decisions
+from riskloom.sources.tables import path_exists
 
 PREDICTION_LATENESS = "5 days 1 hour"  # rows reach the log at most five days after scoring
 REQUEST_LATENESS = "4 days"  # requests arrive at most three days late
@@ -121,7 +122,7 @@ def open_days(spark: SparkSession, log_path: str, watermark: dt.datetime | None,
     """
     log = spark.read.parquet(log_path)
     if watermark is not None:
-        day = dt.datetime(watermark.year, watermark.month, watermark.day)
+        day = dt.datetime(watermark.year, watermark.month, watermark.day, tzinfo=dt.timezone.utc)
         log = log.where(F.col("scored_at") >= F.lit(day))
     return daily_prediction_drift(log, base_bmi, base_share2)
 
@@ -154,9 +155,7 @@ def hourly_validation(requests: DataFrame, lateness: str = REQUEST_LATENESS) ->
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+    return path_exists(spark, f"{folder}/_SUCCESS")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -206,7 +205,7 @@ def start_request_scoring(spark: SparkSession, requests_path: str, registry_dir:
         runs, events = read_registry(spark, registry_dir)
         serving = scoring.resolve_production_model(spark, events, runs, model_name)
         batch = batch.persist()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         _write_batch(scoring.rejected_requests(batch, dedupe=False), f"{run.out_dir}/quarantine", batch_id)
         preds = scoring.score_records(scoring.accepted_records(batch, dedupe=False), serving, now)
         _write_batch(preds, run.sink, batch_id)
