@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,9 @@ from riskloom.sources.tables import read_table
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
 
+#: Texts whose ids leave a task together.
+SLICE_ROWS = 256
+
 #: A split can depend on this many characters after a pre-token's start, apart from runs that reach the chunk's end.
 LOOKAHEAD_CHARS = 4
 
@@ -37,8 +41,12 @@ def _encode(rows: DataFrame, ranks: bytes, pattern: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokens.byte_encoding(ranks, pattern)
         for batch in batches:
-            ids = pa.array([encoding.encode_ordinary(t.as_py()) for t in batch.columns[-1]], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*kept, "ids"])
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                # Python integers take many times the memory of an array, so no more than one text has them.
+                ids = [np.array(encoding.encode_ordinary(t.as_py()), np.int32) for t in part.columns[-1]]
+                columns = [*part.columns[:-1], pa.array(ids, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, "ids"])
 
     return rows.mapInArrow(encode, schema)
 
