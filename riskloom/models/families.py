@@ -12,17 +12,25 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    GBTClassifier,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import preset
 from riskloom.models.data import YearData
 from riskloom.models.stages import ClassProbabilities, GaussianNBScorer, argmax_stage, scaling_stage
 from riskloom.operators import bayes, metrics
+from riskloom.session import scratch_path
 
 VECTOR = "features_vec"
+
+#: Default number of candidate split points per feature, plus one.
 MAX_BINS = 64
 
 
@@ -50,26 +58,44 @@ def _ml_cols(tag: str = "") -> dict:
     return dict(probabilityCol=f"prob_vec{tag}", rawPredictionCol=f"raw_vec{tag}", predictionCol=f"ml_pred{tag}")
 
 
+def fold_small_splits(model: DecisionTreeClassificationModel, min_split: int, spark: SparkSession) -> DecisionTreeClassificationModel:
+    """The tree with every split of fewer than ``min_split`` train rows made a leaf.
+
+    MLlib bounds only the rows of a leaf, but a saved tree holds each node's row count.
+    The tree is saved, such nodes lose their children, and the result is loaded.
+    """
+    path = scratch_path(spark, "tree")
+    model.write().save(f"{path}/fitted")
+    nodes = spark.read.parquet(f"{path}/fitted/data")
+    small = F.col("rawCount") < min_split
+    for child in ("leftChild", "rightChild"):
+        nodes = nodes.withColumn(child, F.when(small, F.lit(-1)).otherwise(F.col(child)))
+    nodes.write.parquet(f"{path}/folded/data")
+    spark.read.text(f"{path}/fitted/metadata").coalesce(1).write.text(f"{path}/folded/metadata")
+    return DecisionTreeClassificationModel.load(f"{path}/folded")
+
+
 def fit_tree(data: YearData, max_depth: int, min_leaf: int = preset.TREE_MIN_LEAF,
-             seed: int = preset.SPLIT_SEED) -> PipelineModel:
-    """Gini tree on scaled features with balanced class weights."""
+             min_split: int = preset.TREE_MIN_SPLIT, seed: int = preset.SPLIT_SEED,
+             max_bins: int = MAX_BINS) -> PipelineModel:
+    """Gini tree on scaled features with balanced class weights; nodes under ``min_split`` rows don't split."""
     prefix = input_stages(data, scaled=True)
     est = DecisionTreeClassifier(
         featuresCol=VECTOR, labelCol="label", weightCol="weight", impurity="gini", maxDepth=max_depth,
-        minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=seed, **_ml_cols(),
+        minInstancesPerNode=min_leaf, maxBins=max_bins, seed=seed, **_ml_cols(),
     )
-    model = est.fit(apply(prefix, data.part("train")))
+    model = fold_small_splits(est.fit(apply(prefix, data.part("train"))), min_split, data.rows.sparkSession)
     return finish(prefix + [model, ClassProbabilities(inputCols=["prob_vec"])])
 
 
 def fit_forest(data: YearData, n_trees: int, max_depth: int, min_leaf: int = preset.FOREST_MIN_LEAF,
-               seed: int = preset.SPLIT_SEED) -> PipelineModel:
+               seed: int = preset.SPLIT_SEED, max_bins: int = MAX_BINS) -> PipelineModel:
     """Bootstrap forest on raw features, sqrt(features) per split, balanced class weights."""
     prefix = input_stages(data, scaled=False)
     est = RandomForestClassifier(
         featuresCol=VECTOR, labelCol="label", weightCol="weight", numTrees=n_trees, maxDepth=max_depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-        maxBins=MAX_BINS, seed=seed, **_ml_cols(),
+        maxBins=max_bins, seed=seed, **_ml_cols(),
     )
     model = est.fit(apply(prefix, data.part("train")))
     return finish(prefix + [model, ClassProbabilities(inputCols=["prob_vec"])])
@@ -77,7 +103,8 @@ def fit_forest(data: YearData, n_trees: int, max_depth: int, min_leaf: int = pre
 
 def fit_boosting(data: YearData, rounds: int, rate: float, depth: int = preset.BOOST_DEPTH,
                  subsample: float = preset.BOOST_SUBSAMPLE, seed: int = preset.SPLIT_SEED,
-                 classes=preset.CLASSES, pool: ThreadPoolExecutor | None = None) -> PipelineModel:
+                 classes=preset.CLASSES, pool: ThreadPoolExecutor | None = None,
+                 max_bins: int = MAX_BINS) -> PipelineModel:
     """Three-class boosting as one binary boosted model per class, probabilities normalised.
 
     No class weights; each round fits on a random ``subsample`` of the train rows.
@@ -90,7 +117,7 @@ def fit_boosting(data: YearData, rounds: int, rate: float, depth: int = preset.B
     def one(k: int):
         est = GBTClassifier(
             featuresCol=VECTOR, labelCol=f"y{k}", maxIter=rounds, maxDepth=depth, stepSize=rate,
-            subsamplingRate=subsample, maxBins=MAX_BINS, seed=seed + k, lossType="logistic",
+            subsamplingRate=subsample, maxBins=max_bins, seed=seed + k, lossType="logistic",
         )
         cols = _ml_cols(str(k))
         est.setProbabilityCol(cols["probabilityCol"]).setRawPredictionCol(cols["rawPredictionCol"])

@@ -21,7 +21,6 @@ from riskloom.operators.validation import (
     parse_requests,
     request_decisions,
     typed_values,
-    validate_score_batches,
 )
 
 
@@ -63,16 +62,23 @@ def label_text(code: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), code)
 
 
-def accepted_records(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+def decided_requests(requests: DataFrame) -> DataFrame:
+    """Requests with their decision and, if accepted, the ``values`` of their records.
+
+    Bodies are parsed here once; what follows needs only these narrow rows.
+    """
+    decided = request_decisions(parse_requests(requests))
+    return decided.withColumn("values", F.when(F.col("accepted"), F.col("values"))).drop("records")
+
+
+def accepted_records(decided: DataFrame) -> DataFrame:
     """Typed records of accepted requests: ``request_id``, ``position``, ``total`` and the features."""
-    decided = request_decisions(parse_requests(requests)).where("accepted")
-    records = decided.select(
+    records = decided.where("accepted").select(
         "request_id", F.col("n_records").alias("total"), F.posexplode("values").alias("position", "v")
     )
-    typed = records.select(
+    return records.select(
         "request_id", F.col("position").cast("int").alias("position"), "total", *typed_values(F.col("v"))
     ).drop("valid", "errors")
-    return typed.dropDuplicates(["request_id", "position"]) if dedupe else typed
 
 
 def score_records(records: DataFrame, serving: ServingModel, scored_at: _dt.datetime | None = None) -> DataFrame:
@@ -94,9 +100,9 @@ def score_records(records: DataFrame, serving: ServingModel, scored_at: _dt.date
     )
 
 
-def rejected_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+def rejected_requests(decided: DataFrame) -> DataFrame:
     """Rejected requests with their reason, for quarantine."""
-    return validate_score_batches(requests, dedupe=dedupe).where(~F.col("accepted"))
+    return decided.where(~F.col("accepted")).drop("values")
 
 
 def batch_envelope(predictions: DataFrame, accepted: DataFrame | None = None) -> DataFrame:

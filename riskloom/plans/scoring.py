@@ -34,18 +34,20 @@ def score_requests(
     """Quarantine rejected requests and score the accepted ones; returns (predictions, accepted, model).
 
     Fails with :class:`~riskloom.operators.scoring.NoProductionModel` when
-    the name has no model in Production. Predictions and quarantined
-    requests are written under ``out_dir``.
+    the name has no model in Production. Predictions, quarantined requests and
+    the decision on every request are written under ``out_dir``.
     """
     out_dir = out_dir or scratch_path(spark, "scoring")
     runs, events = read_registry(spark, registry_dir)
     serving = scoring.resolve_production_model(spark, events, runs, model_name)
     when = scored_at or dt.datetime.now(dt.timezone.utc)
-    scoring.rejected_requests(requests).write.parquet(f"{out_dir}/quarantine")
-    preds = scoring.score_records(scoring.accepted_records(requests), serving, when)
+    scoring.decided_requests(requests).dropDuplicates(["request_id"]).write.parquet(f"{out_dir}/decisions")
+    decided = spark.read.parquet(f"{out_dir}/decisions")
+    scoring.rejected_requests(decided).write.parquet(f"{out_dir}/quarantine")
+    preds = scoring.score_records(scoring.accepted_records(decided), serving, when)
     preds.write.parquet(f"{out_dir}/predictions")
     written = spark.read.parquet(f"{out_dir}/predictions")
-    accepted = scoring.validate_score_batches(requests).where("accepted").select(
+    accepted = decided.where("accepted").select(
         "request_id", F.col("n_records").alias("total"), F.lit(serving.version).alias("model_version"),
         F.lit(preset.USAGE_NOTICE).alias("notice"), F.lit(when).cast("timestamp").alias("scored_at"),
     )

@@ -64,4 +64,4 @@ def score_request_stream(spark: SparkSession, root: str, registry_dir: str, mode
     run = jobs.StreamRun(out_dir or scratch_path(spark, "scoring-stream"))
     query = jobs.start_request_scoring(spark, _table_path(root, "score_requests"), registry_dir, model_name, run)
     query.awaitTermination()
-    return spark.read.parquet(run.sink).drop("batch_id")
+    return jobs.read_batches(spark, run.sink).drop("batch_id")

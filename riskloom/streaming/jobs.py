@@ -9,6 +9,7 @@ counting, and writes each micro-batch once into its own folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,6 @@ from riskloom import preset
 from riskloom.functions import round_half_even, safe_ratio
 from riskloom.operators import scoring
 from riskloom.operators.validation import parse_requests, request_decisions
-from riskloom.sources.tables import path_exists
 
 PREDICTION_LATENESS = "5 days 1 hour"  # rows reach the log at most five days after scoring
 REQUEST_LATENESS = "4 days"  # requests arrive at most three days late
@@ -139,10 +139,13 @@ def query_watermark(query: StreamingQuery) -> dt.datetime | None:
 
 def hourly_validation(requests: DataFrame, lateness: str = REQUEST_LATENESS) -> DataFrame:
     """Per UTC hour of ``received_at``: requests, accepted ones by count and records, rejections by reason."""
-    unique = requests.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"]) \
-        if requests.isStreaming else requests.dropDuplicates(["request_id"])
-    decided = request_decisions(parse_requests(unique))
-    agg = decided.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
+    # Repeats are found among the decisions, so request bodies are never shuffled.
+    decided = request_decisions(parse_requests(requests)).select(
+        "request_id", "received_at", "accepted", "reason", "n_records"
+    )
+    unique = decided.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"]) \
+        if requests.isStreaming else decided.dropDuplicates(["request_id"])
+    agg = unique.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if("accepted").alias("n_accepted"),
         F.count_if(F.col("reason") == "malformed").alias("n_malformed"),
@@ -154,19 +157,29 @@ def hourly_validation(requests: DataFrame, lateness: str = REQUEST_LATENESS) ->
                       "n_too_many", "n_invalid_record", "n_records_accepted")
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/_SUCCESS")
+def _complete(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().getParent().toString() for f in found or []]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write this micro-batch into its own folder once.
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write this micro-batch once, into a new folder for each attempt.
 
-    A batch replayed after a restart finds its folder committed and writes
-    nothing, so each batch's rows are kept exactly once and nothing is deleted.
+    A batch replayed after a restart writes nothing if an attempt finished. One that
+    stopped half-way stays where it is, and :func:`read_batches` leaves it out, so
+    each batch's rows count exactly once and nothing is deleted.
     """
     folder = f"{path}/batch_id={batch_id}"
-    if not _committed(df.sparkSession, folder):
-        df.write.mode("append").parquet(folder)
+    if not _complete(df.sparkSession, f"{folder}/attempt=*"):
+        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of all finished micro-batches under ``path``, with their ``batch_id``."""
+    folders = _complete(spark, f"{path}/batch_id=*/attempt=*")
+    return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def start_hourly_validation(spark: SparkSession, requests_path: str, run: StreamRun, available_now: bool = True,
@@ -175,7 +188,7 @@ def start_hourly_validation(spark: SparkSession, requests_path: str, run: Stream
     stream = hourly_validation(read_stream(spark, requests_path, max_files_per_trigger))
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, run.sink, batch_id))
+        .foreachBatch(lambda df, batch_id: write_batch(df, run.sink, batch_id))
         .option("checkpointLocation", run.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -184,7 +197,7 @@ def start_hourly_validation(spark: SparkSession, requests_path: str, run: Stream
 
 def latest_per_key(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     """Current value of every key in an update-mode sink: its row from the latest micro-batch."""
-    rows = spark.read.parquet(sink)
+    rows = read_batches(spark, sink)
     cols = [c for c in rows.columns if c != "batch_id"]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in cols if c not in key]), "batch_id").alias("v"))
     return latest.select(*key, "v.*")
@@ -196,8 +209,7 @@ def start_request_scoring(spark: SparkSession, requests_path: str, registry_dir:
     """Score requests as they arrive, with the model in Production when each micro-batch starts.
 
     Re-delivered requests are dropped within the watermark; every micro-batch
-    writes its predictions and quarantined requests into its own folders,
-    replacing them if the batch is replayed after a restart.
+    writes its predictions and quarantined requests once (see :func:`write_batch`).
     """
     from riskloom.plans.scoring import read_registry
 
@@ -206,13 +218,14 @@ def start_request_scoring(spark: SparkSession, requests_path: str, registry_dir:
         serving = scoring.resolve_production_model(spark, events, runs, model_name)
         batch = batch.persist()
         now = dt.datetime.now(dt.timezone.utc)
-        _write_batch(scoring.rejected_requests(batch, dedupe=False), f"{run.out_dir}/quarantine", batch_id)
-        preds = scoring.score_records(scoring.accepted_records(batch, dedupe=False), serving, now)
-        _write_batch(preds, run.sink, batch_id)
+        write_batch(scoring.rejected_requests(batch), f"{run.out_dir}/quarantine", batch_id)
+        preds = scoring.score_records(scoring.accepted_records(batch), serving, now)
+        write_batch(preds, run.sink, batch_id)
         batch.unpersist()
 
     source = read_stream(spark, requests_path, max_files_per_trigger)
-    unique = source.withWatermark("received_at", REQUEST_LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    decided = scoring.decided_requests(source)
+    unique = decided.withWatermark("received_at", REQUEST_LATENESS).dropDuplicatesWithinWatermark(["request_id"])
     writer = unique.writeStream.foreachBatch(process).option("checkpointLocation", run.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -176,7 +176,7 @@ def test_scoring_with_promoted_model_and_stream_switch(spark, sf001):
     promoted.write.mode("append").parquet(f"{out_dir}/stage_events")
     feed(parts, 2, src)
     jobs.start_request_scoring(spark, src, out_dir, "t_NaiveBayes", run, max_files_per_trigger=1).awaitTermination()
-    streamed = spark.read.parquet(run.sink)
+    streamed = jobs.read_batches(spark, run.sink)
     versions = {r["model_version"] for r in streamed.select("model_version").distinct().collect()}
     assert versions == {"v1_NaiveBayes", "v2_DecisionTree"}
     assert streamed.groupBy("request_id", "position").count().where("count > 1").count() == 0

@@ -5,14 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
 from riskloom import preset
+from riskloom.models import families
+from riskloom.models.data import latest_year, prepare_year
 from riskloom.models.mlp import balanced_resample
 from riskloom.operators import bayes, prepare, profile
 from riskloom.plans import drift, pipeline, prepare as prepare_jobs, registry, streams, survey
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_csv_survey
+from riskloom.streaming import jobs
 
 
 def test_every_train_row_reaches_the_network(spark):
@@ -120,3 +124,36 @@ def test_csv_files_with_different_column_orders(spark):
         spark.createDataFrame([("25", "160", "80")], columns).select(order).write.option("header", True).csv(f"{out}/{name}")
     rows = read_csv_survey(spark, [f"{out}/a", f"{out}/b"]).select(columns).collect()
     assert [tuple(r) for r in rows] == [("25", "160", "80")] * 2
+
+
+def test_half_written_batch_is_left_out_and_written_anew(spark):
+    out = scratch_path(spark, "test-batches")
+    batch = spark.range(10)
+    # What an attempt that stopped before its end leaves: some rows and no marker.
+    batch.where("id < 4").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{out}/batch_id=0/attempt=stopped"
+    )
+    for _ in range(2):
+        jobs.write_batch(batch, out, 0)
+    jobs.write_batch(batch, out, 1)
+    assert spark.read.parquet(out).count() == 24
+    assert {tuple(r) for r in jobs.read_batches(spark, out).groupBy("batch_id").count().collect()} == {(0, 10), (1, 10)}
+
+
+def test_tree_splits_hold_enough_rows_and_fits_repeat(spark, sf001):
+    features = survey.clean_features(spark, sf001).checkpoint()
+    year = latest_year(features)
+    trees = []
+    for rows in (features, features.repartition(5)):
+        data = prepare_year(rows, year)
+        model = families.fit_tree(data, 8)
+        path = scratch_path(spark, "test-tree")
+        tree = next(s for s in model.stages if isinstance(s, DecisionTreeClassificationModel))
+        tree.write().save(path)
+        nodes = spark.read.parquet(f"{path}/data")
+        splits = nodes.where("leftChild >= 0")
+        assert splits.count() > 3
+        assert splits.agg(F.min("rawCount")).first()[0] >= preset.TREE_MIN_SPLIT
+        trees.append(tree.toDebugString.split("\n", 1)[1])
+        data.release()
+    assert trees[0] == trees[1]
