@@ -64,31 +64,48 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
     return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(cut, schema)
 
 
-def _exact_partners(left: np.ndarray, length: int, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that sum to ``gap``, the longest first."""
-    have = left[: gap + 1].copy()
-    if length <= gap:
-        have[length] -= 1
-    if have[gap] > 0:
-        return (gap,)
-
-    def pair(total: int, have: np.ndarray) -> tuple[int, int] | None:
+class _Complements:
+    """Which available lengths fill a gap exactly: one, two or three of them.
+
+    ``left`` holds how many pieces of each length are available. Sums of two lengths are
+    indexed once; as pieces are only ever consumed, a sum that no pair gives any more
+    is taken out when a search meets it.
+    """
+
+    def __init__(self, left: np.ndarray) -> None:
+        self.left = left
+        there = (left > 0).astype(float)
+        self.pair_sums = np.convolve(there, there)[: len(left)] > 0.5
+
+    def pair(self, total: int) -> tuple[int, int] | None:
+        """Two available lengths with this sum, the first as long as possible."""
+        left, low = self.left, (total + 1) // 2
         # Lengths of at least half the total whose complement is available too.
-        low = (total + 1) // 2
-        fits = np.flatnonzero((have[low:total] > 0) & (have[total - low : 0 : -1] > 0)) + low
-        if len(fits) and 2 * fits[0] == total and have[fits[0]] < 2:
+        fits = np.flatnonzero((left[low:total] > 0) & (left[total - low : 0 : -1] > 0)) + low
+        if len(fits) and 2 * fits[0] == total and left[fits[0]] < 2:
             fits = fits[1:]
         return (int(fits[-1]), total - int(fits[-1])) if len(fits) else None
 
-    if found := pair(gap, have):
-        return found
-    for first in np.flatnonzero(have[: gap - 1] > 0)[::-1]:
-        have[first] -= 1
-        rest = pair(gap - int(first), have)
-        have[first] += 1
-        if rest:
-            return (int(first), *rest)
-    return None
+    def partners(self, length: int, gap: int) -> tuple[int, ...] | None:
+        """Lengths that fill ``gap`` beside one piece of ``length``, the longest first."""
+        left = self.left
+        left[length] -= 1
+        try:
+            if left[gap] > 0:
+                return (gap,)
+            if self.pair_sums[gap] and (found := self.pair(gap)):
+                return found
+            firsts = np.arange(gap - 2, 0, -1)
+            for first in firsts[(left[firsts] > 0) & self.pair_sums[gap - firsts]].tolist():
+                left[first] -= 1
+                rest = self.pair(gap - first)
+                left[first] += 1
+                if rest:
+                    return (first, *rest)
+                self.pair_sums[gap - first] = self.pair(gap - first) is not None
+            return None
+        finally:
+            left[length] += 1
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[list[int], int]]:
@@ -103,10 +120,11 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
         left[length] += n
     plan: list[tuple[list[int], int]] = []
     rest: list[int] = []
+    complements = _Complements(left)
     for length in range(capacity, 0, -1):
         while left[length] > 0:
             gap = capacity - length
-            partners = _exact_partners(left, length, gap) if gap else ()
+            partners = complements.partners(length, gap) if gap else ()
             if partners is None:
                 rest.append(length)
                 break
