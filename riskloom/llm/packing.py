@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import tokens
-from riskloom.llm.common import stored, text_of
+from riskloom.llm.common import slices, stored, text_of
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 
+#: Texts are tokenized together up to about this size.
+SLICE_BYTES = 1 << 25
+
 #: Rows of one length are numbered in this many independent buckets.
 BUCKETS = 1024
 
@@ -50,14 +53,15 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
         encode = tokens.word_encoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + last
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-                if len(rows) >= 1000:
-                    yield batch_of(rows)
-                    rows = []
+            for some in slices(batch, "text", SLICE_BYTES):
+                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encode(some.column("text"))):
+                    ids += last
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    if len(rows) >= 1000:
+                        yield batch_of(rows)
+                        rows = []
             if rows:
                 yield batch_of(rows)
 

@@ -14,6 +14,9 @@ import os
 import unicodedata
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -25,7 +28,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded words kept per Python worker; a full cache starts anew.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -54,8 +57,8 @@ class _Words(dict):
         return ids
 
 
-class _Chunks(dict):
-    """Ids of texts between spaces."""
+class _Chunks:
+    """Ids of texts between spaces, each different one encoded once per call."""
 
     def __init__(self, tokenizer: Tokenizer, pattern: str) -> None:
         self.words = _Words(tokenizer.model)
@@ -65,25 +68,31 @@ class _Chunks(dict):
         # Byte-level vocabularies write each byte as one visible character.
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def ids(self, chunk: str) -> bytes:
         # Unlike str.lower, the tokenizer has one lower-case sigma.
         text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
         words = self.split(text)
         if not text.isascii() or not text.isprintable():
             words = ["".join(map(self.letters.__getitem__, w.encode())) for w in words]
-        ids = self[chunk] = b"".join([self.words[w] for w in words])
-        return ids
+        return b"".join([self.words[w] for w in words])
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        chunks = parts.flatten().dictionary_encode()
+        ids = pa.array(map(self.ids, chunks.dictionary.to_pylist()), pa.large_binary()).take(chunks.indices)
+        # The ids of all texts now follow each other in one buffer.
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.cumsum([0, *pc.list_value_length(parts).to_pylist()])]
+        data = memoryview(ids.buffers()[2] or b"")
+        return [data[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=4)
-def word_encoder(source: bytes) -> Callable[[str], bytes]:
-    """A function from a text to its ids as little-endian unsigned 32-bit integers.
+def word_encoder(source: bytes) -> Callable[[pa.Array], list[bytes]]:
+    """A function from an array of texts to their ids as little-endian unsigned 32-bit integers.
 
     Gives what the ``tokenizers`` library gives without special tokens. If the
     file describes a lower-case byte-level vocabulary that drops white space, texts
-    between spaces are independent of each other, and their ids are remembered;
+    between spaces are independent of each other, and equal ones are encoded together;
     any other file is applied to the whole text.
     """
     tokenizer = Tokenizer.from_str(source.decode())
@@ -97,6 +106,10 @@ def word_encoder(source: bytes) -> Callable[[str], bytes]:
         and [(p["type"], p.get("behavior")) for p in parts] == [("Split", "Removed"), ("ByteLevel", None)]
         and parts[0]["invert"]
     ):
-        chunks = _Chunks(tokenizer, parts[0]["pattern"]["Regex"])
-        return lambda text: b"".join(map(chunks.__getitem__, text.replace("\n", " ").split(" ")))
-    return lambda text: array.array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return _Chunks(tokenizer, parts[0]["pattern"]["Regex"])
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        found = (tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist())
+        return [array.array("I", ids).tobytes() for ids in found]
+
+    return encode

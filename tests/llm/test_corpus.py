@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from riskloom.llm import byte_bpe, chat, packing, quality, tokens, urls, warc
-from riskloom.llm.common import stored
+from riskloom.llm.common import slices, stored
 from riskloom.session import scratch_path
 from tests.conftest import data_dir
 
@@ -38,24 +39,38 @@ def test_chunked_encoding_equals_whole_encoding(spark, docs):
     assert byte_bpe.encode_texts(docs.limit(0), ranks).count() == 0
 
 
-def test_remembered_words_give_the_tokenizers_ids(sf0001, spark):
+def test_texts_encoded_together_get_the_tokenizers_ids(sf0001, spark):
     source = tokens.vocabulary(tokens.WORD_VOCABULARY)
     plain = Tokenizer.from_str(source.decode())
     plain.encode_special_tokens = True
     encode = tokens.word_encoder(source)
     texts = [r[0] for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
-    for text in [t or "" for t in ODD_TEXTS + texts]:
-        assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = [t or "" for t in ODD_TEXTS + texts]
+    for part in (pa.array(texts), pa.array(texts)[3:9], pa.array([""]), pa.array([], pa.string())):
+        found = encode(part)
+        assert len(found) == len(part)
+        for text, ids in zip(part.to_pylist(), found):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_slices_keep_all_rows():
+    texts = ["", "a" * 50, "é" * 10, "", "b" * 7, "c" * 500, ""]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    for size in (1, 10, 60, 10_000):
+        parts = list(slices(batch, "text", size))
+        assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert len(parts) == 1 and not list(slices(batch[:0], "text", 10))
 
 
 def test_packing_places_every_piece_once(docs):
     pieces = packing.token_pieces(docs, tokens.vocabulary(tokens.WORD_VOCABULARY), capacity=100)
     rows = packing.pack_pieces(pieces, capacity=100).collect()
     assert {r.doc_id for r in rows} == set(range(len(ODD_TEXTS)))
+    encode = tokens.word_encoder(tokens.vocabulary(tokens.WORD_VOCABULARY))
     for i, text in enumerate(ODD_TEXTS):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         ids = b"".join(bytes(r.ids) for r in own)
-        assert ids == tokens.word_encoder(tokens.vocabulary(tokens.WORD_VOCABULARY))(text or "") + b"\1\0\0\0"
+        assert ids == encode(pa.array([text or ""]))[0] + b"\1\0\0\0"
         assert [r.start for r in own] == [100 * k for k in range(len(own))]
     check_places([(r.sequence_id, r.offset, r.length) for r in rows], 100)
     assert packing.pack_pieces(pieces.limit(0)).count() == 0
