@@ -84,7 +84,9 @@ def fit_tree(data: YearData, max_depth: int, min_leaf: int = preset.TREE_MIN_LEA
         featuresCol=VECTOR, labelCol="label", weightCol="weight", impurity="gini", maxDepth=max_depth,
         minInstancesPerNode=min_leaf, maxBins=max_bins, seed=seed, **_ml_cols(),
     )
-    model = fold_small_splits(est.fit(apply(prefix, data.part("train"))), min_split, data.rows.sparkSession)
+    model = est.fit(apply(prefix, data.part("train")))
+    if min_split:
+        model = fold_small_splits(model, min_split, data.rows.sparkSession)
     return finish(prefix + [model, ClassProbabilities(inputCols=["prob_vec"])])
 
 

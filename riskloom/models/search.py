@@ -33,7 +33,7 @@ def chosen(trials: list[dict]) -> dict:
 def tune_tree(data: YearData, depths=preset.TREE_DEPTHS, parallelism: int = 4) -> list[dict]:
     """Depth trials of the decision tree (leaf minimum kept, no split minimum)."""
     trials = [{"trial_no": i, "max_depth": d} for i, d in enumerate(depths, start=1)]
-    scored = families.run_trials(lambda p: families.fit_tree(data, p["max_depth"]), data, trials, parallelism)
+    scored = families.run_trials(lambda p: families.fit_tree(data, p["max_depth"], min_split=0), data, trials, parallelism)
     return _mark(scored, None, lambda t: t["max_depth"] == preset.TREE_FALLBACK_DEPTH)
 
 
@@ -48,19 +48,14 @@ def tune_forest(data: YearData, parallelism: int = 4) -> list[dict]:
         return families.fit_forest(data, p["n_trees"], p["max_depth"], min_leaf=1)
 
     s1 = families.run_trials(fit, data, stage1, parallelism)
-    best1 = families.choose(s1)
-    n_trees = s1[best1]["n_trees"] if best1 is not None else preset.FOREST_FALLBACK_SIZE
-    s1 = [{**t, "chosen": i == best1} for i, t in enumerate(s1)]
+    s1 = _mark(s1, None, lambda t: t["n_trees"] == preset.FOREST_FALLBACK_SIZE)
+    n_trees = chosen(s1)["n_trees"]
     stage2 = [
         {"trial_no": len(stage1) + i, "stage": 2, "n_trees": n_trees, "max_depth": d}
         for i, d in enumerate(preset.FOREST_DEPTHS, start=1)
     ]
     s2 = families.run_trials(fit, data, stage2, parallelism)
-    best2 = families.choose(s2)
-    if best2 is None:
-        best2 = next((i for i, t in enumerate(s2) if t["max_depth"] == preset.FOREST_FALLBACK_DEPTH), None)
-    s2 = [{**t, "chosen": i == best2} for i, t in enumerate(s2)]
-    return s1 + s2
+    return s1 + _mark(s2, None, lambda t: t["max_depth"] == preset.FOREST_FALLBACK_DEPTH)
 
 
 def forest_settings(trials: list[dict]) -> tuple[int, int]:
