@@ -122,6 +122,31 @@ def test_a_passage_repeated_in_one_document_stays_once(spark):
     assert found.text == f"{passage} Between. "
 
 
+def test_passages_of_few_sentences_or_inside_one_go(spark):
+    r = random.Random(9)
+    words = lambda n: " ".join(prose(r, n))
+    two = f"{words(26)}. {words(27)}."
+    inside = words(40)
+    edges = f"{words(9)}. {words(12)}. {words(12)}. {words(12)}. {words(9)}"  # three whole sentences between two cut ones
+    short = words(29)
+    own = [words(8) for _ in range(12)]
+    texts = [
+        (1, f"{own[0]} {two} {own[1]} {inside} {own[2]} {edges} {own[3]} {short} {own[4]}"),
+        (2, f"{own[5]} {two} {own[6]}"),
+        (3, f"{own[7]} {inside.upper()}\n{own[8]} {short}"),
+        (4, f"{own[9]} {edges} {own[10]}"),
+        (5, "again " * 100),
+    ]
+    found = {x.doc_id: x.text for x in spans.remove_repeated_spans(docs_of(spark, texts)).collect()}
+    assert found == {
+        1: texts[0][1],
+        2: f"{own[5]} {own[6]}",
+        3: f"{own[7]} {own[8]} {short}",
+        4: f"{own[9]} {own[10]}",
+        5: "again " * 30,
+    }
+
+
 def test_sentences_join_to_the_text():
     for text in ("", "\n\nA. B!\n C?  ", "no end", "a.b. c\n", "。！ x"):
         assert "".join(spans.sentences(text)) == text
