@@ -36,10 +36,13 @@ LEAST_WORDS = 30
 #: Words of an anchor. Longer ones repeat less by chance, but more of them are needed.
 ANCHOR_WORDS = 10
 
-#: White space after the end of a sentence, or line breaks.
-_BREAK = re.compile(r"((?<=[.!?…。！？])\s+|\n+)")
+#: White space after the end of a sentence, which full-width marks don't need, or line breaks.
+_BREAK = re.compile(r"((?<=[.!?…。！？])\s+|(?<=[。！？])(?![。！？\s])|\n+)")
 
-_WORD = re.compile(r"\S+")
+#: Kana and Chinese characters; written without spaces, each counts as a word, with the marks after it.
+_WIDE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_WIDE = re.compile(f"[{_WIDE}]")
+_WORD = re.compile(rf"[{_WIDE}][。！？、，：；…」』）”’]*|[^\s{_WIDE}]+")
 
 
 def sentences(text: str) -> list[str]:
@@ -50,6 +53,11 @@ def sentences(text: str) -> list[str]:
     return [s for s in whole if s]
 
 
+def words_of(text: str) -> list[str]:
+    """Words of ``text``: its parts between white space, and single characters of scripts without spaces."""
+    return text.split() if text.isascii() or not _HAS_WIDE.search(text) else _WORD.findall(text)
+
+
 def run_hashes(text: str, run: int = RUN_SENTENCES) -> list[int | None]:
     """Hash of the run starting at each sentence, null where the text had the same run before.
 
@@ -124,7 +132,7 @@ def without_runs(
     covered = np.append(covered_sentences(len(parts), starts, run), False)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], covered])))
     for begin, end in zip(edges[::2], edges[1::2]):
-        if sum(len(s.split()) for s in parts[begin:end]) < least_words:
+        if sum(len(words_of(s)) for s in parts[begin:end]) < least_words:
             covered[begin:end] = False
     lengths = [len(s) for s in parts]
     gone = np.repeat(covered[:-1], lengths)
@@ -153,7 +161,7 @@ def _measured(docs: DataFrame, run: int, least_words: int) -> DataFrame:
             rows = []
             for t in batch.column(1):
                 text = t.as_py()
-                parts = [s.split() for s in sentences(text.lower())]
+                parts = [words_of(s) for s in sentences(text.lower())]
                 words = [w for part in parts for w in part]
                 at, grams = anchors(words, least_words)
                 ends = np.cumsum([len(part) for part in parts])
@@ -210,7 +218,7 @@ def _word_runs(texts: DataFrame, found: DataFrame, size: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, at in zip(*batch.columns):
-                starts, runs = word_runs(text.as_py().lower().split(), at.as_py(), size)
+                starts, runs = word_runs(words_of(text.as_py().lower()), at.as_py(), size)
                 columns = [pa.array([key.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int32()), pa.array(runs, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "start", "run"])
 
@@ -226,7 +234,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, least_words
     first place; elsewhere its sentences go, if the stretch they form has at least
     ``least_words`` words. So does any run of ``least_words`` words or more, wherever in a
     sentence it starts or ends. Letter case and white space between words don't count.
-    Null texts stay as they are. Rows repeated under one ``doc_id`` are taken for one document.
+    Chinese characters and kana count as words. Null texts stay as they are. Rows repeated under one ``doc_id`` are taken for one document.
     Returns the input columns with the new ``text``, and ``removed_sentences``, the number
     of sentences that went or lost words.
 

@@ -147,8 +147,19 @@ def test_passages_of_few_sentences_or_inside_one_go(spark):
     }
 
 
+def test_passages_without_spaces_go(spark):
+    r = random.Random(10)
+    signs = lambda n: "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(n))  # made-up text
+    passage = "".join(signs(14) + "。" for _ in range(4))
+    inside, own = signs(45), [signs(20) + "。" for _ in range(5)]
+    texts = [(1, own[0] + passage + own[1] + inside), (2, own[2] + passage + own[3]), (3, signs(9) + inside + own[4])]
+    found = {x.doc_id: x for x in spans.remove_repeated_spans(docs_of(spark, texts)).collect()}
+    assert found[1].text == texts[0][1] and found[3].text == texts[2][1].replace(inside, "")
+    assert found[2].text == own[2] + own[3] and found[2].removed_sentences == 4
+
+
 def test_sentences_join_to_the_text():
-    for text in ("", "\n\nA. B!\n C?  ", "no end", "a.b. c\n", "。！ x"):
+    for text in ("", "\n\nA. B!\n C?  ", "no end", "a.b. c\n", "。！ x", "。あ。い！？う"):
         assert "".join(spans.sentences(text)) == text
 
 
