@@ -173,7 +173,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page, read the archives back and list what each capture holds."""
+    """Archive every page, read the archives back and list what each capture holds.
+
+    ``request_line`` comes from the capture's request. The size of a revisited payload, which the
+    capture itself lacks, comes from its metadata.
+    """
     pages = read_table(spark, root, "pages").select(
         F.col("page_id").alias("id"), "url", F.coalesce("html", F.lit("")).alias("payload")
     )
@@ -184,10 +188,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     revisit = F.col("response.type") == "revisit"
     return captures.select(
         number("record_id").alias("page_id"),
-        F.when(revisit, F.regexp_extract("response.http_header", r"Content-Length: (\d+)", 1).cast("long"))
+        F.when(revisit, F.regexp_extract("metadata", r"payload-bytes: (\d+)", 1).try_cast("long"))
         .otherwise(F.octet_length("response.payload").cast("long"))
         .alias("payload_bytes"),
         F.when(revisit, F.col("response.digest")).otherwise(sha1_base32(F.col("response.payload"))).alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         number("response.refers_to").alias("refers_to"),
+        F.substring_index("request", CRLF, 1).alias("request_line"),
     )

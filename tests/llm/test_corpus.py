@@ -148,6 +148,17 @@ def test_archives_give_every_payload_back(spark):
             assert x.response.type == "response" and bytes(x.response.payload) == p.encode()
 
 
+def test_archived_pages_join_requests_and_metadata(spark, sf0001):
+    pages = {x.page_id: x for x in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
+    rows = warc.archived_pages(spark, sf0001).collect()
+    assert len(rows) == len(pages)
+    for x in rows:
+        page = pages[x.page_id]
+        url = "/" if page.url is None else page.url.replace("\r", " ").replace("\n", " ")
+        assert x.request_line == f"GET {url} HTTP/1.1"
+        assert x.payload_bytes == len((page.html or "").encode())
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("b.net", "/x", "allow"), ("net", "/xy/z", "block"), (None, "/", "block"), ("a.org", "", "block")]
     cases = {
