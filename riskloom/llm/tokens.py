@@ -57,16 +57,21 @@ class _Words(dict):
         return ids
 
 
+@functools.cache
+def byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write each byte as one visible character."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class _Chunks:
     """Ids of texts between spaces, each different one encoded once per call."""
 
     def __init__(self, tokenizer: Tokenizer, pattern: str) -> None:
         self.words = _Words(tokenizer.model)
         self.split = regex.compile(pattern).findall
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        # Byte-level vocabularies write each byte as one visible character.
-        self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.letters = byte_letters()
 
     def ids(self, chunk: str) -> bytes:
         # Unlike str.lower, the tokenizer has one lower-case sigma.
