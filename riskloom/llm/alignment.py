@@ -31,7 +31,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: Texts are tokenized together up to about this size.
 SLICE_BYTES = 1 << 20
 
-_IDS = pa.list_(pa.int32())
+#: Aligned texts are counted and summed up together up to about this many ids.
+SLICE_IDS = 1 << 20
 
 
 class Vocabulary:
@@ -150,9 +151,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, links = np.unique(_links(batch), return_counts=True)
-            columns = [pairs >> 32, pairs & 0xFFFFFFFF, links]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a_id", "b_id", "links"])
+            for part in slices(batch, "a", SLICE_IDS):
+                pairs, links = np.unique(_links(part), return_counts=True)
+                columns = [pairs >> 32, pairs & 0xFFFFFFFF, links]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a_id", "b_id", "links"])
 
     found = aligned.drop("doc_id").mapInArrow(count, "a_id bigint, b_id bigint, links bigint")
     found = found.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
@@ -193,7 +195,7 @@ def alignment_summary(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = known.value
         write = _GroupText(1)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "a", SLICE_IDS)):
             offsets = {c: np.append(0, np.cumsum(batch.column(c).value_lengths().to_numpy())) for c in columns}
             flat = {c: _flat(batch.column(c)) for c in columns}
             size = 1 + max(flat[c].max(initial=0) for c in ("a", "b"))

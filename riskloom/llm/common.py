@@ -73,10 +73,15 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in consecutive slices whose texts in ``column`` have about ``size`` bytes; a longer text is alone or last."""
+    """``batch`` in consecutive slices whose texts in ``column`` have about ``size`` bytes; a longer text is alone or last.
+
+    For a column of lists, ``size`` counts their elements.
+    """
     if not batch.num_rows:
         return
-    before = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    before = np.cumsum(length(values).to_numpy(zero_copy_only=False), dtype=np.int64)
     edges = [0, *(np.flatnonzero(np.diff(before // size)) + 1).tolist(), batch.num_rows]
     for a, b in zip(edges, edges[1:]):
         yield batch.slice(a, b - a)
