@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import tokens
-from riskloom.llm.common import slices, stored, text_of
+from riskloom.llm.common import freeing, slices, stored, text_of
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
@@ -29,10 +29,10 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 #: Texts are tokenized together up to about this size.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Aligned texts are counted and summed up together up to about this many ids.
-SLICE_IDS = 1 << 20
+SLICE_IDS = 1 << 19
 
 
 class Vocabulary:
@@ -128,7 +128,7 @@ def align_texts(docs: DataFrame, byte_source: bytes, piece_source: bytes) -> Dat
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(_lists, zip(*rows))], names)
 
     schema = "doc_id bigint, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
-    return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(align, schema)
+    return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(freeing(align), schema)
 
 
 def _flat(column: pa.ListArray) -> np.ndarray:
@@ -156,7 +156,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
                 columns = [pairs >> 32, pairs & 0xFFFFFFFF, links]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a_id", "b_id", "links"])
 
-    found = aligned.drop("doc_id").mapInArrow(count, "a_id bigint, b_id bigint, links bigint")
+    found = aligned.drop("doc_id").mapInArrow(freeing(count), "a_id bigint, b_id bigint, links bigint")
     found = found.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
     return found.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b_id")))
 
@@ -212,7 +212,7 @@ def alignment_summary(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *rows], names)
 
     schema = ", ".join(f"{c} bigint" for c in names[:-1]) + ", groups_sha256 string"
-    return aligned.mapInArrow(summarise, schema)
+    return aligned.mapInArrow(freeing(summarise), schema)
 
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import tokens
-from riskloom.llm.common import slices, stored, text_of
+from riskloom.llm.common import freeing, slices, stored, text_of
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
@@ -25,7 +25,7 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 
 #: Texts are tokenized together up to about this size.
-SLICE_BYTES = 1 << 25
+SLICE_BYTES = 1 << 22
 
 #: Rows of one length are numbered in this many independent buckets.
 BUCKETS = 1024
@@ -64,8 +64,11 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
                         rows = []
             if rows:
                 yield batch_of(rows)
+        tokens.word_encoder.cache_clear()  # its encoded words would stay in memory
 
-    return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(
+        freeing(cut), schema
+    )
 
 
 class _Complements:
