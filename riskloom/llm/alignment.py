@@ -28,12 +28,9 @@ from riskloom.sources.tables import read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-#: Texts are tokenized together up to about this size.
+#: Texts, and later their packed tokens, are handled together up to about this size.
 SLICE_BYTES = 1 << 18
 
-#: Aligned texts are counted and summed up together up to about this many ids.
-SLICE_IDS = 1 << 19
-
 
 class Vocabulary:
     """A tokenizer as a function from texts to ids, and the bytes that each id stands for."""
@@ -93,52 +90,68 @@ def group_sizes(left_ends: list[int], right_ends: list[int]) -> tuple[np.ndarray
     )
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    flat = np.concatenate([np.zeros(0, np.int32), *values]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+def _packed(arrays: tuple[np.ndarray, ...]) -> bytes:
+    return pa.compress(np.concatenate(arrays).astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(row: dict) -> list[np.ndarray]:
+    """Ids a, ids b, and how many tokens of a and of b each group has, from a row of ``align_texts``."""
+    ends = np.cumsum([row["n_a"], row["n_b"], row["n_groups"], row["n_groups"]])
+    return np.split(np.frombuffer(pa.decompress(row["tokens"], int(4 * ends[-1]), "zstd"), np.int32), ends[:-1])
 
 
 def align_texts(docs: DataFrame, byte_source: bytes, piece_source: bytes) -> DataFrame:
     """Encode whole texts with a byte-level vocabulary (a) and a piece model (b), and group their tokens.
 
-    Reads ``doc_id`` and ``text``. Returns one row per input row, repeated ones too: ``doc_id``, the ids
-    ``a`` and ``b``, and ``a_sizes`` and ``b_sizes``, the number of tokens in each group. All
-    four are empty for null and empty texts, and for texts that the piece model changes, since
-    their bytes can't be compared. Nothing is shuffled. Strings of special tokens are plain text.
+    Reads ``doc_id`` and ``text``. Returns one row per input row, repeated ones too: ``doc_id``, the numbers
+    of tokens and groups ``n_a``, ``n_b`` and ``n_groups``, and ``tokens``, compressed 32-bit integers that
+    ``unpacked`` and ``token_groups`` read. There are none for null and empty texts, and for texts that the piece
+    model changes, since their bytes can't be compared. Nothing is shuffled. Strings of special tokens
+    are plain text.
     """
     ship_package(docs.sparkSession)
-    names = ["doc_id", "a", "b", "a_sizes", "b_sizes"]
-    none = np.zeros(0, np.int32)
+    names = ["doc_id", "n_a", "n_b", "n_groups", "tokens"]
+    none = (np.zeros(0, np.int32),) * 4
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_vocabulary(byte_source), piece_vocabulary(piece_source)
-        for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                texts = part.column("text").to_pylist()
-                rows = []
-                for text, left, right in zip(texts, a.encode(texts), b.encode(texts)):
-                    whole = b" " + text.encode()
-                    if not text or not a.covers(left, whole) or not b.covers(right, whole):
-                        rows.append((none,) * 4)
-                        continue
+        for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
+            texts = part.column("text").to_pylist()
+            rows = []
+            for text, left, right in zip(texts, a.encode(texts), b.encode(texts)):
+                found = none
+                whole = b" " + text.encode()
+                if text and a.covers(left, whole) and b.covers(right, whole):
                     ids = np.array(left, np.int32), np.array(right, np.int32)
-                    ends = [np.cumsum(v.sizes[i]).tolist() for v, i in zip((a, b), ids)]
-                    rows.append((*ids, *group_sizes(*ends)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(_lists, zip(*rows))], names)
+                    found = (*ids, *group_sizes(*(np.cumsum(v.sizes[i]).tolist() for v, i in zip((a, b), ids))))
+                rows.append((*map(len, found[:3]), _packed(found)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows))], names)
+
+    schema = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, tokens binary"
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
+    return texts.mapInArrow(freeing(align), schema)
+
 
-    schema = "doc_id bigint, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
-    return docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text")).mapInArrow(freeing(align), schema)
+def token_groups(aligned: DataFrame) -> DataFrame:
+    """``doc_id``, ``group`` (from 0) and the ids ``a`` and ``b`` of every group in the result of ``align_texts``."""
 
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for part in slices(batch, "tokens", SLICE_BYTES) for row in part.to_pylist()):
+            a, b, *sizes = unpacked(row)
+            n = row["n_groups"]
+            sides = [
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(ids))
+                for ids, size in zip((a, b), sizes)
+            ]
+            columns = [pa.array([row["doc_id"]] * n, pa.int64()), pa.array(range(n), pa.int32()), *sides]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "group", "a", "b"])
 
-def _flat(column: pa.ListArray) -> np.ndarray:
-    return column.flatten().to_numpy().astype(np.int64)
+    return aligned.mapInArrow(expand, "doc_id bigint, group int, a array<int>, b array<int>")
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The linked ids of all groups in a batch, each pair as one number."""
-    last = [_flat(batch.column(c))[np.cumsum(_flat(batch.column(f"{c}_sizes"))) - 1] for c in ("a", "b")]
-    return (last[0] << 32) | last[1]
+def _links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """The linked ids of a text's groups, each pair as one number."""
+    return (a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32) | b[np.cumsum(b_sizes) - 1]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -150,13 +163,12 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "a", SLICE_IDS):
-                pairs, links = np.unique(_links(part), return_counts=True)
-                columns = [pairs >> 32, pairs & 0xFFFFFFFF, links]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a_id", "b_id", "links"])
+        for part in (part for batch in batches for part in slices(batch, "tokens", SLICE_BYTES)):
+            pairs, links = np.unique(np.concatenate([_links(*unpacked(r)) for r in part.to_pylist()]), return_counts=True)
+            columns = [pairs >> 32, pairs & 0xFFFFFFFF, links]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a_id", "b_id", "links"])
 
-    found = aligned.drop("doc_id").mapInArrow(freeing(count), "a_id bigint, b_id bigint, links bigint")
+    found = aligned.mapInArrow(freeing(count), "a_id bigint, b_id bigint, links bigint")
     found = found.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
     return found.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b_id")))
 
@@ -190,26 +202,23 @@ def alignment_summary(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     order = np.argsort(pairs)
     known = aligned.sparkSession.sparkContext.broadcast((pairs[order], links[order], best[order]))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    columns = ["a", "b", "a_sizes", "b_sizes"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = known.value
         write = _GroupText(1)
-        for batch in (part for whole in batches for part in slices(whole, "a", SLICE_IDS)):
-            offsets = {c: np.append(0, np.cumsum(batch.column(c).value_lengths().to_numpy())) for c in columns}
-            flat = {c: _flat(batch.column(c)) for c in columns}
-            size = 1 + max(flat[c].max(initial=0) for c in ("a", "b"))
-            if size > write.size:
-                write = _GroupText(int(size))
-            at = np.searchsorted(pairs, _links(batch))
-            sums = [np.append(0, np.cumsum(x[at]))[offsets["a_sizes"]] for x in (best, links)]
-            digests = []
-            for i in range(batch.num_rows):
-                own = [flat[c][offsets[c][i] : offsets[c][i + 1]] for c in columns]
-                digests.append(hashlib.sha256(write(*own).encode()).hexdigest() if len(own[0]) else "")
-            n = {c: pa.array(np.diff(offsets[c])) for c in columns}
-            rows = [n["a"], n["b"], n["a_sizes"], n["b_sizes"], *(pa.array(np.diff(s)) for s in sums), pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *rows], names)
+        for part in (part for batch in batches for part in slices(batch, "tokens", SLICE_BYTES)):
+            rows = []
+            for row in part.to_pylist():
+                groups = unpacked(row)
+                size = 1 + max(ids.max(initial=0) for ids in groups[:2])
+                if size > write.size:
+                    write = _GroupText(int(size))
+                at = np.searchsorted(pairs, _links(*groups))
+                digest = hashlib.sha256(write(*groups).encode()).hexdigest() if len(at) else ""
+                n = [row[c] for c in names[:4]]
+                rows.append((*n, len(at), int(best[at].sum()), int(links[at].sum()), digest))
+            types = [pa.int64()] * 7 + [pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     schema = ", ".join(f"{c} bigint" for c in names[:-1]) + ", groups_sha256 string"
     return aligned.mapInArrow(freeing(summarise), schema)

@@ -141,6 +141,8 @@ def test_alignment_like_both_libraries(spark):
             i, sum(len(g[0]) for g in own), sum(len(g[1]) for g in own), len(own), len(own),
             sum(n == top for n, top in counts), sum(n for n, _ in counts), sha(shown) if own else "",
         ), texts[i]
+    listed = alignment.token_groups(aligned).orderBy("doc_id", "group").collect()
+    assert [(r.doc_id, [r.a, r.b]) for r in listed] == [(i, g) for i, own in enumerate(groups) for g in own]
     assert not groups[0] and not groups[11] and len(groups[7]) > 1
     empty = alignment.align_texts(docs.limit(0), *sources)
     assert alignment.alignment_summary(empty, alignment.link_counts(empty)).count() == 0
