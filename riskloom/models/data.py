@@ -16,25 +16,31 @@ from riskloom.operators import prepare
 class YearData:
     """Split rows of one year with what every family needs to train on them.
 
-    ``rows`` holds ``row_id``, ``survey_year``, ``label``, ``split``, the raw
-    features and ``weight`` (the balanced class weight of train rows); it is
-    persisted because every fit and evaluation reads it again. ``means`` and
-    ``scales`` are the train rows' feature statistics, ``weights`` the
-    balanced class weights of train rows.
+    ``split`` holds ``row_id``, ``survey_year``, ``label``, ``split`` and the raw
+    features; it is persisted because every fit and evaluation reads it again.
+    ``rows`` adds ``weight``, the balanced class weight of train rows, from
+    ``weights``. ``means`` and ``scales`` are the train rows' feature statistics.
     """
 
     year: int
-    rows: DataFrame
+    split: DataFrame
     means: dict[str, float]
     scales: dict[str, float]
     weights: dict[int, float]
     n_rows: int
 
+    @property
+    def rows(self) -> DataFrame:
+        weight = F.lit(1.0)
+        for k, w in self.weights.items():
+            weight = F.when(F.col("label") == F.lit(k), F.lit(w)).otherwise(weight)
+        return self.split.withColumn("weight", weight)
+
     def part(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
 
     def release(self) -> None:
-        self.rows.unpersist()
+        self.split.unpersist()
 
 
 def latest_year(features: DataFrame) -> int:
@@ -42,31 +48,31 @@ def latest_year(features: DataFrame) -> int:
     return int(features.agg(F.max("survey_year")).collect()[0][0])
 
 
-def prepare_year(
-    features: DataFrame,
-    year: int,
-    seed: int = preset.SPLIT_SEED,
-    partitions: int = 16,
-) -> YearData:
-    """Split one year's clean rows and compute the train statistics.
+#: Setting that names the number of partitions a year's training rows are spread over.
+TRAINING_PARTITIONS = "spark.riskloom.trainingPartitions"
+
+
+def prepare_year(features: DataFrame, year: int, seed: int = preset.SPLIT_SEED, partitions: int | None = None) -> YearData:
+    """Split one year's clean rows once, store the split and compute the train statistics from it.
 
     MLlib draws its samples per partition and in row order, so the rows are
     spread by key over a given number of partitions and sorted there; equal
-    data and seed then give equal models. Raise ``partitions`` for large years.
+    data and seed then give equal models. ``partitions`` defaults to the setting
+    ``TRAINING_PARTITIONS`` or 4; raise it for years of millions of rows.
     """
-    split = prepare.stratified_split(features.where(F.col("survey_year") == F.lit(year)), seed)
+    return with_statistics(prepare.stratified_split(features.where(F.col("survey_year") == F.lit(year)), seed), year, partitions)
+
+
+def with_statistics(split: DataFrame, year: int, partitions: int | None = None) -> YearData:
+    """Store rows that are split already and compute the train statistics from them, see :func:`prepare_year`."""
+    partitions = partitions or int(split.sparkSession.conf.get(TRAINING_PARTITIONS, "4"))
+    split = split.repartition(partitions, "row_id").sortWithinPartitions("row_id").persist(StorageLevel.MEMORY_AND_DISK)
     n = split.count()
     if n == 0:
         raise ValueError(f"no clean rows for survey year {year}")
-    split = split.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     train = split.where(F.col("split") == "train")
     stats = prepare.scaling_wide(train).collect()[0]
     means = {f: float(stats[f"mean_{f}"]) for f in preset.FEATURES}
     scales = {f: float(stats[f"scale_{f}"]) for f in preset.FEATURES}
     weights = {int(r["label"]): float(r["weight"]) for r in prepare.class_weights(train).collect()}
-    weight = None
-    for k, w in sorted(weights.items()):
-        cond = F.col("label") == F.lit(k)
-        weight = F.when(cond, F.lit(w)) if weight is None else weight.when(cond, F.lit(w))
-    rows = split.withColumn("weight", weight.otherwise(F.lit(1.0))).persist(StorageLevel.MEMORY_AND_DISK)
-    return YearData(year=year, rows=rows, means=means, scales=scales, weights=weights, n_rows=n)
+    return YearData(year=year, split=split, means=means, scales=scales, weights=weights, n_rows=n)

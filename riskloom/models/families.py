@@ -1,9 +1,9 @@
 """The five model families as MLlib (or aggregation-backed) pipelines.
 
 Every fitted model is a ``PipelineModel`` from the nine raw features to
-``p0``, ``p1``, ``p2`` and ``prediction``. Independent fits (the classes of
-one-versus-rest boosting, the trials of a search) run concurrently from a
-thread pool, as Spark's own tuning does with ``parallelism``.
+``p0``, ``p1``, ``p2`` and ``prediction``. Independent fits, such as the trials of
+a search, run concurrently from a thread pool, as Spark's own tuning does with
+``parallelism``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
-    GBTClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import preset
+from riskloom.models import boosting
 from riskloom.models.data import YearData
 from riskloom.models.stages import ClassProbabilities, GaussianNBScorer, argmax_stage, scaling_stage
 from riskloom.operators import bayes, metrics
@@ -103,37 +103,19 @@ def fit_forest(data: YearData, n_trees: int, max_depth: int, min_leaf: int = pre
     return finish(prefix + [model, ClassProbabilities(inputCols=["prob_vec"])])
 
 
-def fit_boosting(data: YearData, rounds: int, rate: float, depth: int = preset.BOOST_DEPTH,
-                 subsample: float = preset.BOOST_SUBSAMPLE, seed: int = preset.SPLIT_SEED,
-                 classes=preset.CLASSES, pool: ThreadPoolExecutor | None = None,
-                 max_bins: int = MAX_BINS) -> PipelineModel:
-    """Three-class boosting as one binary boosted model per class, probabilities normalised.
+def boosted_trees(data: YearData, rounds: int, rates: Sequence[float], depth: int = preset.BOOST_DEPTH,
+                  subsample: float = preset.BOOST_SUBSAMPLE, seed: int = preset.SPLIT_SEED,
+                  max_bins: int = MAX_BINS, start: PipelineModel | None = None) -> list[PipelineModel]:
+    """Boosting for all classes on raw features, one model per learning rate; no class weights.
 
-    No class weights; each round fits on a random ``subsample`` of the train rows.
+    Each round fits on a random ``subsample`` of the train rows. ``start`` is a model of the same
+    settings with fewer rounds, which is carried on.
     """
-    prefix = input_stages(data, scaled=False)
-    train = apply(prefix, data.part("train")).select(
-        VECTOR, *[(F.col("label") == F.lit(k)).cast("double").alias(f"y{k}") for k in classes]
+    trees, prior = boosting.boost(
+        data.part("train"), preset.FEATURES, rates, rounds, depth, subsample, seed, len(preset.CLASSES), max_bins,
+        start=start and start.stages[0].trees(),
     )
-
-    def one(k: int):
-        est = GBTClassifier(
-            featuresCol=VECTOR, labelCol=f"y{k}", maxIter=rounds, maxDepth=depth, stepSize=rate,
-            subsamplingRate=subsample, maxBins=max_bins, seed=seed + k, lossType="logistic",
-        )
-        cols = _ml_cols(str(k))
-        est.setProbabilityCol(cols["probabilityCol"]).setRawPredictionCol(cols["rawPredictionCol"])
-        est.setPredictionCol(cols["predictionCol"])
-        return est.fit(train)
-
-    if pool is None:
-        with ThreadPoolExecutor(max_workers=len(classes)) as own:
-            models = list(own.map(one, classes))
-    else:
-        models = list(pool.map(one, classes))
-    probs = ClassProbabilities(inputCols=[f"prob_vec{k}" for k in classes], mode="one_vs_rest",
-                               numClasses=len(classes))
-    return finish(prefix + models + [probs])
+    return [finish([boosting.BoostedTrees.of(preset.FEATURES, t, prior)]) for t in trees]
 
 
 def naive_bayes_moments(data: YearData):

@@ -7,8 +7,6 @@ settings.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import functions as F
 
 from riskloom import preset
@@ -69,12 +67,10 @@ def forest_settings(trials: list[dict]) -> tuple[int, int]:
 
 def tune_boosting(data: YearData, rates=preset.BOOST_RATES, rounds: int = preset.BOOST_SEARCH_ROUNDS,
                   parallelism: int = 4) -> list[dict]:
-    """Learning-rate trials of the boosted family."""
-    trials = [{"trial_no": i, "learning_rate": float(r)} for i, r in enumerate(rates, start=1)]
-    with ThreadPoolExecutor(max_workers=12) as pool:
-        scored = families.run_trials(
-            lambda p: families.fit_boosting(data, rounds, p["learning_rate"], pool=pool), data, trials, parallelism
-        )
+    """Learning-rate trials of the boosted family, fitted together; each has its ``model``."""
+    models = families.boosted_trees(data, rounds, rates)
+    trials = [{"trial_no": i, "learning_rate": float(r), "model": m} for i, (r, m) in enumerate(zip(rates, models), start=1)]
+    scored = families.run_trials(lambda p: p["model"], data, trials, parallelism)
     return _mark(scored, None, lambda t: t["learning_rate"] == preset.BOOST_FALLBACK_RATE)
 
 

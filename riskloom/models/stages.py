@@ -42,33 +42,20 @@ def argmax_stage(n_classes: int = 3) -> SQLTransformer:
 
 
 class ClassProbabilities(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Turns MLlib probability vectors into ``p0 .. p<n-1>`` columns.
+    """Turns an MLlib vector of class probabilities into ``p0 .. p<n-1>`` columns; missing classes get 0."""
 
-    ``multiclass`` reads one vector of class probabilities (missing classes
-    get 0); ``one_vs_rest`` reads the positive-class probability of one
-    binary vector per class and divides each by their sum.
-    """
-
-    inputCols = Param(Params._dummy(), "inputCols", "probability vector columns", TypeConverters.toListString)
-    mode = Param(Params._dummy(), "mode", "multiclass or one_vs_rest", TypeConverters.toString)
+    inputCols = Param(Params._dummy(), "inputCols", "the probability vector column", TypeConverters.toListString)
     numClasses = Param(Params._dummy(), "numClasses", "number of classes", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCols=None, mode="multiclass", numClasses=3):
+    def __init__(self, inputCols=None, numClasses=3):
         super().__init__()
-        self._setDefault(mode="multiclass", numClasses=3)
+        self._setDefault(numClasses=3)
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        cols = self.getOrDefault(self.inputCols)
-        n = self.getOrDefault(self.numClasses)
-        if self.getOrDefault(self.mode) == "one_vs_rest":
-            pos = [F.coalesce(F.get(vector_to_array(F.col(c)), 1), F.lit(0.0)) for c in cols]
-            total = sum(pos)
-            probs = [F.when(total > 0, p / total).otherwise(F.lit(1.0 / n)) for p in pos]
-        else:
-            arr = vector_to_array(F.col(cols[0]))
-            probs = [F.coalesce(F.get(arr, k), F.lit(0.0)) for k in range(n)]
+        arr = vector_to_array(F.col(self.getOrDefault(self.inputCols)[0]))
+        probs = [F.coalesce(F.get(arr, k), F.lit(0.0)) for k in range(self.getOrDefault(self.numClasses))]
         return df.select("*", *[p.alias(f"p{k}") for k, p in enumerate(probs)])
 
 

@@ -21,19 +21,8 @@ def split_hash(seed: int, key: str = "row_id"):
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
-def stratified_split(
-    features: DataFrame,
-    seed: int = preset.SPLIT_SEED,
-    strata: list[str] | None = None,
-    key: str = "row_id",
-) -> DataFrame:
-    """Assign each row to 'train', 'validation' or 'test', 70/15/15 per stratum.
-
-    With ``n`` rows in a stratum and ``h = ceil(3n / 10)``: ``n - h`` train,
-    ``floor(h / 2)`` validation and ``ceil(h / 2)`` test. Which rows go where
-    depends only on the seed and the row keys.
-    """
-    strata = strata or ["survey_year", "label"]
+def _stratum_ranks(features: DataFrame, seed: int, strata: list[str], key: str) -> DataFrame:
+    """Add ``_rank``, from 1 in each stratum in the order of the seeded hash, and ``_n``, the stratum's rows."""
     hexlen = _HASH_BUCKET_BITS // 4
     hashed = features.withColumn("_h", split_hash(seed, key)).withColumn(
         "_b", F.conv(F.substring("_h", 1, hexlen), 16, 10).cast("int")
@@ -50,15 +39,38 @@ def stratified_split(
     ranked = hashed.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*strata, "_b").orderBy("_h", key))
     ).join(offsets, [*strata, "_b"])
-    rank = F.col("_off") + F.col("_r")
-    n = F.col("_n")
+    return ranked.withColumn("_rank", F.col("_off") + F.col("_r")).drop("_h", "_b", "_r", "_off")
+
+
+def stratified_split(
+    features: DataFrame,
+    seed: int = preset.SPLIT_SEED,
+    strata: list[str] | None = None,
+    key: str = "row_id",
+) -> DataFrame:
+    """Assign each row to 'train', 'validation' or 'test', 70/15/15 per stratum.
+
+    With ``n`` rows in a stratum and ``h = ceil(3n / 10)``: ``n - h`` train,
+    ``floor(h / 2)`` validation and ``ceil(h / 2)`` test. Which rows go where
+    depends only on the seed and the row keys.
+    """
+    ranked = _stratum_ranks(features, seed, strata or ["survey_year", "label"], key)
+    rank, n = F.col("_rank"), F.col("_n")
     h = F.expr("(3 * _n + 9) div 10")
     split = (
         F.when(rank <= n - h, F.lit("train"))
         .when(rank <= n - h + F.floor(h / 2), F.lit("validation"))
         .otherwise(F.lit("test"))
     )
-    return ranked.withColumn("split", split).drop("_h", "_b", "_r", "_off", "_n")
+    return ranked.withColumn("split", split).drop("_rank", "_n")
+
+
+def stratified_folds(
+    features: DataFrame, folds: int = 5, seed: int = preset.SPLIT_SEED, strata: list[str] | None = None, key: str = "row_id"
+) -> DataFrame:
+    """Assign each row a ``fold`` from 0, with each stratum spread evenly over them."""
+    ranked = _stratum_ranks(features, seed, strata or ["survey_year", "label"], key)
+    return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank", "_n")
 
 
 def scaling_wide(rows: DataFrame, by: str = "survey_year", features=preset.FEATURES) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskloom import preset
 from riskloom.session import scratch_path, ship_package
-from riskloom.sources.tables import path_exists
 from riskloom.streaming import jobs
 
 
@@ -31,21 +30,16 @@ def prediction_drift_stream(spark: SparkSession, root: str, base_year: int = pre
                             out_dir: str | None = None) -> DataFrame:
     """Daily drift of served predictions, computed as a checkpointed stream over the log.
 
-    Closed days come from the stream's sink; once the input is exhausted,
-    the days the watermark has not yet passed are added from the stored rows.
+    Days are final once their five days for late rows are over; a row later than that corrects its
+    day. Once the input is exhausted, the days still open are reported too. Run again with the same
+    ``out_dir``, the stream goes on with the files it has not seen.
     """
     run = jobs.StreamRun(out_dir or scratch_path(spark, "prediction-drift-stream"))
-    base_bmi, base_share2 = _baseline(spark, root, base_year)
+    base = _baseline(spark, root, base_year)
     log_path = _table_path(root, "prediction_log")
-    query = jobs.start_prediction_drift(spark, log_path, base_bmi, base_share2, run)
-    query.awaitTermination()
-    watermark = jobs.query_watermark(query)
-    opened = jobs.open_days(spark, log_path, watermark, base_bmi, base_share2)
-    if not path_exists(spark, f"{run.sink}/_spark_metadata"):
-        return opened
-    closed = spark.read.schema(opened.schema).parquet(run.sink)
-    keys = closed.select("window_start", "model_version")
-    return closed.select(*opened.columns).unionByName(opened.join(keys, ["window_start", "model_version"], "left_anti"))
+    jobs.start_prediction_drift(spark, log_path, *base, run).awaitTermination()
+    days = jobs.prediction_drift_days(spark, run, *base)
+    return jobs.daily_prediction_drift(spark.read.parquet(log_path), *base) if days is None else days
 
 
 def validation_rejects_by_hour(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

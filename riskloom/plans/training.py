@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,8 +105,7 @@ def tune_gradient_boosting(spark: SparkSession, root: str, year: int | None = No
 def fit_gradient_boosting(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """Tuned three-class boosting on raw features; predictions of the year's test rows."""
     data = year_data(spark, root, year)
-    rate = search.chosen(search.tune_boosting(data))["learning_rate"]
-    out = _test_predictions(families.fit_boosting(data, preset.BOOST_ROUNDS, rate), data)
+    out = _test_predictions(_fit_boosting(data)[0], data)
     data.release()
     return out
 
@@ -127,35 +127,40 @@ def tune_naive_bayes_year(spark: SparkSession, root: str, year: int | None = Non
     return _trials_frame(spark, data.year, trials, _NB_TRIALS)
 
 
-def _fit_tree(data: YearData):
-    depth = search.chosen(search.tune_tree(data))["max_depth"]
+# Each trainer takes the params that an earlier run logged, or searches for the best ones.
+
+
+def _fit_tree(data: YearData, params: dict[str, str] | None = None):
+    depth = int(params["max_depth"]) if params else search.chosen(search.tune_tree(data))["max_depth"]
     return families.fit_tree(data, depth), {
         "max_depth": str(depth), "min_samples_leaf": str(preset.TREE_MIN_LEAF),
         "min_samples_split": str(preset.TREE_MIN_SPLIT), "class_weight": "balanced"}
 
 
-def _fit_forest(data: YearData):
-    n, d = search.forest_settings(search.tune_forest(data))
+def _fit_forest(data: YearData, params: dict[str, str] | None = None):
+    n, d = (int(params["n_estimators"]), int(params["max_depth"])) if params else search.forest_settings(search.tune_forest(data))
     return families.fit_forest(data, n, d), {
         "n_estimators": str(n), "max_depth": str(d), "min_samples_leaf": str(preset.FOREST_MIN_LEAF),
         "max_features": "sqrt", "class_weight": "balanced"}
 
 
-def _fit_boosting(data: YearData):
-    rate = search.chosen(search.tune_boosting(data))["learning_rate"]
-    return families.fit_boosting(data, preset.BOOST_ROUNDS, rate), {
+def _fit_boosting(data: YearData, params: dict[str, str] | None = None):
+    # A search has the first rounds of its best trial already.
+    trial = {"learning_rate": float(params["learning_rate"]), "model": None} if params else search.chosen(search.tune_boosting(data))
+    rate = trial["learning_rate"]
+    return families.boosted_trees(data, preset.BOOST_ROUNDS, [rate], start=trial["model"])[0], {
         "n_estimators": str(preset.BOOST_ROUNDS), "learning_rate": str(rate), "max_depth": str(preset.BOOST_DEPTH),
         "subsample": str(preset.BOOST_SUBSAMPLE)}
 
 
-def _fit_mlp(data: YearData):
+def _fit_mlp(data: YearData, params: dict[str, str] | None = None):
     model, log, best = train_mlp(data)
     return model, {"hidden_layers": ",".join(str(h) for h in preset.MLP_HIDDEN), "epochs_run": str(len(log)),
                    "best_epoch": str(best), "class_weight": "balanced"}
 
 
-def _fit_bayes(data: YearData):
-    vs = search.chosen(search.tune_naive_bayes(data))["var_smoothing"]
+def _fit_bayes(data: YearData, params: dict[str, str] | None = None):
+    vs = float(params["var_smoothing"]) if params else search.chosen(search.tune_naive_bayes(data))["var_smoothing"]
     return families.fit_naive_bayes(data, vs), {"var_smoothing": repr(vs)}
 
 
@@ -169,12 +174,10 @@ FAMILY_TRAINERS = {
 
 
 def train_families(data: YearData, names=preset.FAMILIES) -> list[tuple[str, PipelineModel, dict[str, str]]]:
-    """Tune and fit the named families in training order; returns (family, model, params)."""
-    out = []
-    for name in [f for f in preset.FAMILIES if f in names]:
-        model, params = FAMILY_TRAINERS[name](data)
-        out.append((name, model, params))
-    return out
+    """Tune and fit the named families at the same time; returns (family, model, params) in training order."""
+    wanted = [f for f in preset.FAMILIES if f in names]
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        return [(name, *found) for name, found in zip(wanted, pool.map(lambda f: FAMILY_TRAINERS[f](data), wanted))]
 
 
 _RUN_SCHEMA = T.StructType([
@@ -201,6 +204,7 @@ def train_all(
     dataset: str | None = None,
     names=preset.FAMILIES,
     features: DataFrame | None = None,
+    trained: tuple[YearData, list[tuple[str, PipelineModel, dict[str, str]]]] | None = None,
 ) -> tuple[DataFrame, dict[str, PipelineModel], YearData, str]:
     """Train, test, log, save and register all five families for one survey year.
 
@@ -208,14 +212,17 @@ def train_all(
     year, family and dataset), each model under ``models/<run_id>`` with its
     scaling, and ``stage_events`` (each model registered as the next version
     of ``<experiment>_<family>``, stage None) under ``out_dir``. Returns the
-    ranked metrics, the models, the year's data and ``out_dir``.
+    ranked metrics, the models, the year's data and ``out_dir``. ``trained`` holds the year's data
+    and the result of :func:`train_families`, where they are there already.
     """
     out_dir = out_dir or scratch_path(spark, "training")
-    data = year_data(spark, root, year, features=features)
-    trained = train_families(data, names)
+    if trained is None:
+        data = year_data(spark, root, year, features=features)
+        trained = data, train_families(data, names)
+    data, fitted = trained
     started = dt.datetime.now(dt.timezone.utc)
     run_rows, scored, models = [], [], {}
-    for fam, model, params in trained:
+    for fam, model, params in fitted:
         run_id = uuid.uuid4().hex
         path = f"{out_dir}/models/{run_id}"
         model.write().save(path)

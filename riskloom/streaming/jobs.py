@@ -1,15 +1,17 @@
 """Structured Streaming jobs over the prediction log and scoring requests.
 
-Each stream deduplicates repeated keys with ``dropDuplicatesWithinWatermark``
-(state is bounded by the watermark, not by the history), keeps its state in
-a checkpoint folder so a restarted query resumes without loss or double
-counting, and writes each micro-batch once into its own folder.
+Each stream keeps its progress in a checkpoint folder, so a restarted query resumes
+without loss or double counting, and writes each micro-batch once into its own
+folder. Streams of requests drop repeated keys with ``dropDuplicatesWithinWatermark``,
+whose state is bounded by the watermark; the drift stream keeps its rows by day instead,
+so that a day can be corrected at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,7 @@ from riskloom.functions import round_half_even, safe_ratio
 from riskloom.operators import scoring
 from riskloom.operators.validation import parse_requests, request_decisions
 
-PREDICTION_LATENESS = "5 days 1 hour"  # rows reach the log at most five days after scoring
+PREDICTION_LATENESS = dt.timedelta(days=5, hours=1)  # rows are expected in the log within five days of scoring
 REQUEST_LATENESS = "4 days"  # requests arrive at most three days late
 
 
@@ -64,17 +66,10 @@ def _drift_columns(n: Column, bmi_avg: Column, n2: Column, base_bmi: float, base
 
 
 def daily_prediction_drift(log: DataFrame, base_bmi: float, base_share2: float,
-                           lateness: str = PREDICTION_LATENESS,
                            bmi_threshold: float = preset.BMI_DRIFT_THRESHOLD,
                            share_threshold: float = preset.SHARE2_DRIFT_THRESHOLD) -> DataFrame:
-    """Per UTC day of ``scored_at`` and model version: drift of served predictions.
-
-    Works on a stream (each day is emitted once the watermark passes its end,
-    that is once no later row can reach it) and on a static table alike.
-    """
-    unique = log.withWatermark("scored_at", lateness).dropDuplicatesWithinWatermark(["prediction_id"]) \
-        if log.isStreaming else log.dropDuplicates(["prediction_id"])
-    agg = unique.groupBy(F.window("scored_at", "1 day").alias("w"), "model_version").agg(
+    """Per UTC day of ``scored_at`` and model version: drift of served predictions; a repeated ``prediction_id`` counts once."""
+    agg = log.dropDuplicates(["prediction_id"]).groupBy(F.window("scored_at", "1 day").alias("w"), "model_version").agg(
         F.count(F.lit(1)).alias("n"), F.avg("bmi").alias("bmi_avg"),
         F.count_if(F.col("predicted_class") == 2).alias("n2"),
     )
@@ -103,38 +98,58 @@ class StreamRun:
 def start_prediction_drift(spark: SparkSession, log_path: str, base_bmi: float, base_share2: float,
                            run: StreamRun, available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the daily drift stream; closed days are appended to ``run.sink``."""
-    stream = daily_prediction_drift(read_stream(spark, log_path, max_files_per_trigger), base_bmi, base_share2)
-    writer = (
-        stream.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", run.checkpoint).option("path", run.sink)
-    )
+    """Start the daily drift stream.
+
+    Each micro-batch keeps the few columns it needs of its rows, by day of scoring. A day is
+    written to ``run.sink`` once ``PREDICTION_LATENESS`` has passed after it, and again whenever
+    a later row reaches it, so no row is ever too late. Only the days at hand are read again.
+    :func:`prediction_drift_days` gives the latest result of every day.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.unix_seconds("scored_at") / 86400).cast("int").alias("day")
+        rows = batch.select("prediction_id", "scored_at", "model_version", "bmi", "predicted_class", day)
+        write_batch(rows, f"{run.out_dir}/rows", batch_id, ["day"])
+        written = read_batches(spark, f"{run.out_dir}/rows")
+        if written is None:  # nothing but empty batches yet
+            return
+        latest = written.where(F.col("batch_id") == batch_id).groupBy("day").agg(F.max("scored_at").alias("latest"))
+        write_batch(latest, f"{run.out_dir}/days", batch_id)
+        days = _closed_days(spark, run, batch_id)
+        if days:
+            known = written.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+            write_batch(daily_prediction_drift(known, base_bmi, base_share2), run.sink, batch_id)
+
+    writer = read_stream(spark, log_path, max_files_per_trigger).writeStream.foreachBatch(process)
+    writer = writer.option("checkpointLocation", run.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def open_days(spark: SparkSession, log_path: str, watermark: dt.datetime | None, base_bmi: float,
-              base_share2: float) -> DataFrame:
-    """Days the stream has not closed yet, computed from the stored rows at or after the watermark's day.
+def _closed_days(spark: SparkSession, run: StreamRun, batch_id: int) -> list[int]:
+    """Days that this micro-batch closes, and those closed before that it has rows of."""
+    found = read_batches(spark, f"{run.out_dir}/days").where(F.col("batch_id") <= batch_id)
+    seen = [(r["batch_id"], r["day"], r["latest"].timestamp()) for r in found.collect()]
+    before = max((at for batch, _, at in seen if batch < batch_id), default=float("-inf"))
+    now = max((at for *_, at in seen), default=float("-inf"))
+    touched = {day for batch, day, _ in seen if batch == batch_id}
+    closes = lambda day: (day + 1) * 86400 + PREDICTION_LATENESS.total_seconds()
+    return sorted({day for _, day, _ in seen if closes(day) <= now and (closes(day) > before or day in touched)})
 
-    Used when the input is known to be complete, to report the days whose
-    window the watermark has not passed.
-    """
-    log = spark.read.parquet(log_path)
-    if watermark is not None:
-        day = dt.datetime(watermark.year, watermark.month, watermark.day, tzinfo=dt.timezone.utc)
-        log = log.where(F.col("scored_at") >= F.lit(day))
-    return daily_prediction_drift(log, base_bmi, base_share2)
-
-
-def query_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """Event-time watermark of a stream's last progress, as a UTC datetime."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
+
+def prediction_drift_days(spark: SparkSession, run: StreamRun, base_bmi: float, base_share2: float) -> DataFrame | None:
+    """Latest result of every day the stream has seen, the days still open included; null before its first row."""
+    rows = read_batches(spark, f"{run.out_dir}/rows")
+    if rows is None:
         return None
-    parsed = dt.datetime.strptime(mark.replace("Z", ""), "%Y-%m-%dT%H:%M:%S.%f")
-    return None if parsed.year <= 1970 else parsed
+    key = ["window_start", "model_version"]
+    if read_batches(spark, run.sink) is None:
+        return daily_prediction_drift(rows, base_bmi, base_share2)
+    closed = latest_per_key(spark, run.sink, key)
+    last = closed.agg(F.max(F.unix_seconds("window_start"))).first()[0] // 86400
+    # Days close in order, so the open ones follow the last closed one; earlier days without a result were late.
+    opened = daily_prediction_drift(rows.where(F.col("day") > last), base_bmi, base_share2)
+    return closed.select(opened.columns).unionByName(opened)
 
 
 def hourly_validation(requests: DataFrame, lateness: str = REQUEST_LATENESS) -> DataFrame:
@@ -164,7 +179,7 @@ def _complete(spark: SparkSession, pattern: str) -> list[str]:
     return [f.getPath().getParent().toString() for f in found or []]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write this micro-batch once, into a new folder for each attempt.
 
     A batch replayed after a restart writes nothing if an attempt finished. One that
@@ -173,12 +188,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """
     folder = f"{path}/batch_id={batch_id}"
     if not _complete(df.sparkSession, f"{folder}/attempt=*"):
-        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of all finished micro-batches under ``path``, with their ``batch_id``."""
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of all finished micro-batches under ``path``, with their ``batch_id``; null if there is none."""
     folders = _complete(spark, f"{path}/batch_id=*/attempt=*")
+    if not folders:
+        return None
     return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
 
 

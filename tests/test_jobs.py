@@ -60,26 +60,36 @@ def test_prediction_drift_stream_equals_batch(spark, sf001):
     assert_same_rows(got.select(*want.columns).collect(), want.collect(), want.columns, tol=ROUNDED)
 
 
-def test_prediction_drift_stream_resumes(spark, sf001):
-    parts = split_into_files(spark, f"{sf001}/prediction_log.parquet", "logged_at", 4)
+def test_prediction_drift_stream_resumes_and_counts_very_late_rows(spark, sf001):
+    log = f"{sf001}/prediction_log.parquet"
+    parts = split_into_files(spark, log, "logged_at", 4)
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
     run = jobs.StreamRun(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    base = spark.read.parquet(f"{sf001}/baselines.parquet").where("survey_year = 2024").collect()[0]
+    base = spark.read.parquet(f"{sf001}/baselines.parquet").where("survey_year = 2024").select("bmi_mean", "share2").first()
+
+    def go_on():
+        jobs.start_prediction_drift(spark, src, *base, run, max_files_per_trigger=1).awaitTermination()
+        return jobs.prediction_drift_days(spark, run, *base)
+
     feed(parts, 2, src)
-    jobs.start_prediction_drift(spark, src, base["bmi_mean"], base["share2"], run, max_files_per_trigger=1).awaitTermination()
-    first = spark.read.parquet(run.sink).count()
+    go_on()
+    closed = jobs.latest_per_key(spark, run.sink, ["window_start", "model_version"])
+    first = closed.orderBy("window_start").first()
     feed(parts, 4, src)
-    q = jobs.start_prediction_drift(spark, src, base["bmi_mean"], base["share2"], run, max_files_per_trigger=1)
-    q.awaitTermination()
-    closed = spark.read.parquet(run.sink)
-    assert closed.count() >= first
-    keys = closed.groupBy("window_start", "model_version").count().where("count > 1").count()
-    assert keys == 0, "a day was emitted twice"
-    opened = jobs.open_days(spark, src, jobs.query_watermark(q), base["bmi_mean"], base["share2"])
-    final = closed.select(*opened.columns).unionByName(
-        opened.join(closed.select("window_start", "model_version"), ["window_start", "model_version"], "left_anti"))
-    want = jobs.daily_prediction_drift(spark.read.parquet(f"{sf001}/prediction_log.parquet"), base["bmi_mean"], base["share2"])
-    assert_same_rows(final.collect(), want.collect(), want.columns, tol=ROUNDED)
+    whole = spark.read.parquet(log)
+    want = jobs.daily_prediction_drift(whole, *base)
+    assert_same_rows(go_on().select(want.columns).collect(), want.collect(), want.columns, tol=ROUNDED)
+
+    # Made up for the test: a prediction of the first day that reaches the log long after it closed, twice.
+    same_day = (F.col("scored_at") >= F.lit(first["window_start"])) & (F.col("model_version") == first["model_version"])
+    late = whole.where(same_day).orderBy("scored_at").limit(1).withColumn("prediction_id", F.lit(-1).cast("bigint"))
+    late.union(late).coalesce(1).write.parquet(f"{src}-late")
+    feed([*parts, f"{src}-late"], 5, src)
+    want = jobs.daily_prediction_drift(whole.union(late), *base)
+    got = go_on()
+    assert_same_rows(got.select(want.columns).collect(), want.collect(), want.columns, tol=ROUNDED)
+    again = got.where((F.col("window_start") == F.lit(first["window_start"])) & (F.col("model_version") == first["model_version"]))
+    assert again.first()["n_predictions"] == first["n_predictions"] + 1
 
 
 def test_hourly_validation_stream_equals_batch(spark, sf001):
@@ -106,7 +116,7 @@ def test_model_invariants_and_round_trip(spark, year_data):
     models = {
         "DecisionTree": families.fit_tree(year_data, 4),
         "RandomForest": families.fit_forest(year_data, 20, 6),
-        "GradientBoosting": families.fit_boosting(year_data, 10, 0.1),
+        "GradientBoosting": families.boosted_trees(year_data, 10, [0.1])[0],
         "NaiveBayes": families.fit_naive_bayes(year_data),
     }
     for name, model in models.items():
@@ -203,8 +213,10 @@ ODD_JOBS = [
 def test_jobs_run_on_odd_tables(spark, job):
     from tests.conftest import data_dir
 
-    rows = job(spark, data_dir("odd")).collect()
-    assert rows is not None
+    frame = job(spark, data_dir("odd"))
+    rows = frame.collect()
+    # Repeated rows of the tables must not repeat in a result.
+    assert rows and len({str(r) for r in rows}) == len(rows)
 
 
 def test_odd_audit_laws(spark):
