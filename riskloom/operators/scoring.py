@@ -81,8 +81,10 @@ def accepted_records(decided: DataFrame) -> DataFrame:
     ).drop("valid", "errors")
 
 
-def score_records(records: DataFrame, serving: ServingModel, scored_at: _dt.datetime | None = None) -> DataFrame:
-    """Predictions of typed records in the served response format."""
+def score_records(
+    records: DataFrame, serving: ServingModel, scored_at: _dt.datetime | None = None, inputs: bool = False
+) -> DataFrame:
+    """Predictions of typed records in the served response format, with the ``inputs`` they were made from if asked."""
     scored = serving.model.transform(records)
     when = F.current_timestamp() if scored_at is None else F.lit(scored_at).cast("timestamp")
     return scored.select(
@@ -97,6 +99,27 @@ def score_records(records: DataFrame, serving: ServingModel, scored_at: _dt.date
         F.lit(serving.version).alias("model_version"),
         F.lit(preset.USAGE_NOTICE).alias("notice"),
         when.alias("scored_at"),
+        *(preset.FEATURES if inputs else []),
+    )
+
+
+def prediction_log(scored: DataFrame, logged_at: _dt.datetime) -> DataFrame:
+    """Log rows of served predictions, from the result of :func:`score_records` with its inputs.
+
+    ``prediction_id`` follows from the request and the record's position in it, of which a request has at most
+    ``MAX_BATCH_RECORDS``, so a replay gives the same ids.
+    """
+    codes = [f for f, kind in ((x[1], x[2]) for x in preset.SCORING_FIELDS) if kind == "integer"]
+    return scored.select(
+        "request_id",
+        "position",
+        (F.col("request_id") * preset.MAX_BATCH_RECORDS + F.col("position")).cast("bigint").alias("prediction_id"),
+        "model_version",
+        "scored_at",
+        F.lit(logged_at).cast("timestamp").alias("logged_at"),
+        *[F.col(f).cast("int" if f in codes else "double").alias(f) for f in preset.FEATURES],
+        F.col("prediction").alias("predicted_class"),
+        F.struct(F.col("p_none").alias("none"), F.col("p_mild").alias("mild"), F.col("p_high").alias("high")).alias("probabilities"),
     )
 
 

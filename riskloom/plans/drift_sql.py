@@ -81,3 +81,30 @@ SELECT model_version, n_rows AS n_predictions, {_r('bmi_avg', 4)} AS bmi_mean,
   coalesce(abs(CAST(n2 AS DOUBLE) / n_rows - b_share2) > CAST(0.15 AS DOUBLE), FALSE) AS share2_alert,
   {_SHARES} AS shares
 FROM stats LEFT JOIN base ON TRUE"""
+
+TRAINING_SERVING_SKEW = f"""WITH {STAGED_SURVEY}, served AS (
+  UNPIVOT (
+    SELECT model_version, bmi, weight_kg, height_cm, CAST(anemia AS DOUBLE) AS anemia, CAST(urban AS DOUBLE) AS urban,
+      CAST(high_altitude AS DOUBLE) AS high_altitude, CAST(pregnant AS DOUBLE) AS pregnant, CAST(region AS DOUBLE) AS region,
+      CAST(zone AS DOUBLE) AS zone
+    FROM (SELECT DISTINCT ON (prediction_id) * FROM prediction_log)
+  ) ON COLUMNS(* EXCLUDE model_version) INTO NAME feature VALUE x
+), surveyed AS (
+  UNPIVOT (
+    SELECT CAST(bmi AS DOUBLE) AS bmi, CAST(weight_kg AS DOUBLE) AS weight_kg, CAST(height_cm AS DOUBLE) AS height_cm,
+      CAST(anemia AS DOUBLE) AS anemia, CAST(urban AS DOUBLE) AS urban, CAST(high_altitude AS DOUBLE) AS high_altitude,
+      CAST(pregnant AS DOUBLE) AS pregnant, CAST(region AS DOUBLE) AS region, CAST(zone AS DOUBLE) AS zone
+    FROM clean WHERE survey_year = 2024
+  ) ON COLUMNS(*) INTO NAME feature VALUE x
+), versions AS (SELECT DISTINCT model_version FROM served), both_sides AS (
+  SELECT model_version, feature, x, 1 AS a, 0 AS b FROM served
+  UNION ALL SELECT model_version, feature, x, 0, 1 FROM surveyed, versions
+), steps AS (
+  SELECT *, sum(a) OVER up AS a_upto, sum(b) OVER up AS b_upto, sum(a) OVER own AS a_all, sum(b) OVER own AS b_all
+  FROM both_sides
+  WINDOW up AS (PARTITION BY model_version, feature ORDER BY x), own AS (PARTITION BY model_version, feature)
+)
+SELECT model_version, feature, CAST(sum(a) AS BIGINT) AS n_served, CAST(sum(b) AS BIGINT) AS n_survey,
+  avg(x) FILTER (WHERE a = 1) AS mean_served, avg(x) FILTER (WHERE b = 1) AS mean_survey,
+  max(abs(CAST(a_upto AS DOUBLE) / a_all - CAST(b_upto AS DOUBLE) / nullif(b_all, 0))) AS distance
+FROM steps GROUP BY ALL"""

@@ -82,3 +82,18 @@ SELECT a.run_id, a.n_rows, {_r('a.accuracy')} AS accuracy, {_r('s.f1_macro')} AS
   {_r('s.f1_weighted')} AS f1_weighted, {_r('u.auc_macro')} AS auc_macro, {_r('s.f1_class0')} AS f1_class0,
   {_r('s.f1_class1')} AS f1_class1, {_r('s.f1_class2')} AS f1_class2
 FROM acc a JOIN summary s USING (run_id) LEFT JOIN auc u USING (run_id)"""
+
+SCREENING_CUTOFFS = """WITH scored AS (
+  SELECT run_id, probability[3] AS score, label = 2 AS high FROM holdout_scores
+), totals AS (
+  SELECT run_id, count(*) AS n_rows, count(*) FILTER (WHERE high) AS n_positive FROM scored GROUP BY run_id
+), flagged AS (
+  SELECT run_id, score, count(*) OVER down AS n, count(*) FILTER (WHERE high) OVER down AS p
+  FROM scored WINDOW down AS (PARTITION BY run_id ORDER BY score DESC)
+), best AS (
+  SELECT run_id, max(score) AS cutoff FROM flagged JOIN totals USING (run_id)
+  WHERE n_positive > 0 AND CAST(p AS DOUBLE) / n_positive >= CAST(0.9 AS DOUBLE) GROUP BY run_id
+), chosen AS (SELECT DISTINCT run_id, cutoff, n, p FROM best JOIN flagged USING (run_id) WHERE score = cutoff)
+SELECT run_id, n_rows, n_positive, cutoff, n AS n_flagged, CAST(p AS DOUBLE) / n_positive AS sensitivity,
+  CAST(n_rows - n_positive - (n - p) AS DOUBLE) / nullif(n_rows - n_positive, 0) AS specificity, CAST(p AS DOUBLE) / n AS precision
+FROM totals LEFT JOIN chosen USING (run_id)"""

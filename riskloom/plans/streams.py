@@ -51,11 +51,25 @@ def validation_rejects_by_hour(spark: SparkSession, root: str, out_dir: str | No
     return jobs.latest_per_key(spark, run.sink, ["window_start"])
 
 
+def _scored(spark: SparkSession, root: str, registry_dir: str, model_name: str, out_dir: str | None) -> jobs.StreamRun:
+    ship_package(spark)
+    run = jobs.StreamRun(out_dir or scratch_path(spark, "scoring-stream"))
+    jobs.start_request_scoring(spark, _table_path(root, "score_requests"), registry_dir, model_name, run).awaitTermination()
+    return run
+
+
 def score_request_stream(spark: SparkSession, root: str, registry_dir: str, model_name: str,
                          out_dir: str | None = None) -> DataFrame:
     """Predictions of the scoring-request stream, each micro-batch with the then-current production model."""
-    ship_package(spark)
-    run = jobs.StreamRun(out_dir or scratch_path(spark, "scoring-stream"))
-    query = jobs.start_request_scoring(spark, _table_path(root, "score_requests"), registry_dir, model_name, run)
-    query.awaitTermination()
-    return jobs.read_batches(spark, run.sink).drop("batch_id")
+    run = _scored(spark, root, registry_dir, model_name, out_dir)
+    return jobs.read_batches(spark, run.sink).drop("batch_id", *preset.FEATURES)
+
+
+def prediction_log_from_scores(spark: SparkSession, root: str, registry_dir: str, model_name: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """The log of every prediction that the scoring-request stream served, with its validated inputs.
+
+    The log is stored under ``out_dir``; run again with the same folder, the stream goes on and adds to it.
+    """
+    run = _scored(spark, root, registry_dir, model_name, out_dir)
+    return jobs.read_batches(spark, f"{run.out_dir}/log").drop("batch_id")

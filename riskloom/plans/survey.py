@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import preset
-from riskloom.operators import profile, survey
+from riskloom.operators import population, profile, survey
 from riskloom.session import scratch_path
 from riskloom.sources import read_table, spread, write_partitioned
 
@@ -87,6 +87,16 @@ def priority_segments(spark: SparkSession, root: str) -> DataFrame:
     return profile.priority_segments(clean_features(spark, root))
 
 
+def program_impact_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's change in high-risk prevalence between surveys, against the change elsewhere."""
+    return population.program_impact_by_region(clean_features(spark, root))
+
+
+def risk_factor_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Odds ratios of high risk for anemia, urban living, high altitude and pregnancy, adjusted for region."""
+    return population.risk_factor_associations(clean_features(spark, root))
+
+
 def bmi_consistency(spark: SparkSession, root: str, tolerance: float = preset.BMI_CONSISTENCY_TOLERANCE) -> DataFrame:
     """Clean rows whose BMI disagrees with weight and height by more than ``tolerance``."""
     return profile.bmi_consistency(clean_features(spark, root), tolerance)

@@ -182,3 +182,52 @@ SELECT survey_year, n_rows,
     CASE WHEN n2 > 0 THEN {{'key': 2, 'value': round_even(CAST(n2 AS DOUBLE) / n_rows * 10000, 0) / 10000}} END],
     lambda x: x IS NOT NULL)) AS shares
 FROM counts"""
+
+PROGRAM_IMPACT_BY_REGION = f"""WITH {STAGED_SURVEY}, cells AS (
+  SELECT region, survey_year, count(*) AS n, count(*) FILTER (WHERE label = 2) AS h FROM clean GROUP BY ALL
+), pairs AS (
+  SELECT c.*, (SELECT max(p.survey_year) FROM cells p WHERE p.region = c.region AND p.survey_year < c.survey_year) AS previous_year
+  FROM cells c
+), groups AS (
+  SELECT p.region, p.survey_year, p.previous_year, p.n AS n_rows, CAST(p.h AS DOUBLE) / p.n AS share_high,
+    (SELECT CAST(h AS DOUBLE) / n FROM cells WHERE region = p.region AND survey_year = p.previous_year) AS previous_share,
+    (SELECT n FROM cells WHERE region = p.region AND survey_year = p.previous_year) AS previous_n,
+    (SELECT CAST(sum(h) AS DOUBLE) / sum(n) FROM cells WHERE region <> p.region AND survey_year = p.survey_year) AS rest_share,
+    (SELECT CAST(sum(n) AS DOUBLE) FROM cells WHERE region <> p.region AND survey_year = p.survey_year) AS rest_n,
+    (SELECT CAST(sum(h) AS DOUBLE) / sum(n) FROM cells WHERE region <> p.region AND survey_year = p.previous_year) AS rest_before,
+    (SELECT CAST(sum(n) AS DOUBLE) FROM cells WHERE region <> p.region AND survey_year = p.previous_year) AS rest_before_n
+  FROM pairs p WHERE p.previous_year IS NOT NULL
+), compared AS (
+  SELECT *, share_high - previous_share AS change, rest_share - rest_before AS rest_change,
+    sqrt(share_high * (1 - share_high) / n_rows + previous_share * (1 - previous_share) / previous_n
+      + rest_share * (1 - rest_share) / rest_n + rest_before * (1 - rest_before) / rest_before_n) AS se
+  FROM groups
+)
+SELECT region, survey_year, previous_year, n_rows, share_high, previous_share, change, rest_change,
+  change - rest_change AS excess, se, abs(change - rest_change) > 1.96 * se AS notable
+FROM compared"""
+
+RISK_FACTOR_ASSOCIATIONS = f"""WITH {STAGED_SURVEY}, long AS (
+  UNPIVOT (SELECT survey_year, region, label, anemia, urban, high_altitude, pregnant FROM clean)
+  ON anemia, urban, high_altitude, pregnant INTO NAME factor VALUE exposed
+), cells AS (
+  SELECT survey_year, factor, region,
+    CAST(count(*) FILTER (WHERE exposed = 1 AND label = 2) AS DOUBLE) AS a,
+    CAST(count(*) FILTER (WHERE exposed = 1 AND label <> 2) AS DOUBLE) AS b,
+    CAST(count(*) FILTER (WHERE exposed = 0 AND label = 2) AS DOUBLE) AS c,
+    CAST(count(*) FILTER (WHERE exposed = 0 AND label <> 2) AS DOUBLE) AS d,
+    CAST(count(*) AS DOUBLE) AS n
+  FROM long GROUP BY ALL
+), sums AS (
+  SELECT survey_year, factor, sum(a) AS a, sum(b) AS b, sum(c) AS c, sum(d) AS d,
+    nullif(sum(a * d / n), 0) AS r, nullif(sum(b * c / n), 0) AS s, sum(a * d / n) AS r0,
+    sum((a + d) * a * d / n ** 2) AS v1, sum(((a + d) * b * c + (b + c) * a * d) / n ** 2) AS v2,
+    sum((b + c) * b * c / n ** 2) AS v3
+  FROM cells GROUP BY ALL
+), pooled AS (
+  SELECT *, r0 / s AS ratio, sqrt(v1 / (2 * r ** 2) + v2 / (2 * r * s) + v3 / (2 * s ** 2)) AS se FROM sums
+)
+SELECT survey_year, factor, CAST(a + b AS BIGINT) AS n_exposed, CAST(c + d AS BIGINT) AS n_unexposed,
+  a * d / nullif(b * c, 0) AS crude_or, ratio AS adjusted_or,
+  ratio * exp(-1.96 * se) AS ci_low, ratio * exp(1.96 * se) AS ci_high
+FROM pooled"""

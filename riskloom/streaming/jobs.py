@@ -227,6 +227,7 @@ def start_request_scoring(spark: SparkSession, requests_path: str, registry_dir:
 
     Re-delivered requests are dropped within the watermark; every micro-batch
     writes its predictions and quarantined requests once (see :func:`write_batch`).
+    The prediction log is made from the predictions as written, so both agree after any restart.
     """
     from riskloom.plans.scoring import read_registry
 
@@ -236,9 +237,11 @@ def start_request_scoring(spark: SparkSession, requests_path: str, registry_dir:
         batch = batch.persist()
         now = dt.datetime.now(dt.timezone.utc)
         write_batch(scoring.rejected_requests(batch), f"{run.out_dir}/quarantine", batch_id)
-        preds = scoring.score_records(scoring.accepted_records(batch), serving, now)
+        preds = scoring.score_records(scoring.accepted_records(batch), serving, now, inputs=True)
         write_batch(preds, run.sink, batch_id)
         batch.unpersist()
+        written = read_batches(spark, run.sink).where(F.col("batch_id") == batch_id).drop("batch_id")
+        write_batch(scoring.prediction_log(written, dt.datetime.now(dt.timezone.utc)), f"{run.out_dir}/log", batch_id)
 
     source = read_stream(spark, requests_path, max_files_per_trigger)
     decided = scoring.decided_requests(source)
