@@ -172,9 +172,24 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ``doc_id`` of ``dropped``; rows with a null id stay.
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of ``docs`` in which every row has its own number, and the name of that column.
 
-    The dropped ids grow with the corpus, so both sides are shuffled at every size.
+    Rows that share a ``doc_id``, or have none, can be told apart by it. The numbers are stored, so they
+    stay the same when a task runs again.
     """
-    return docs.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def only_kept(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find`` marks as ``kept``, each row being judged as a document of its own.
+
+    ``find`` gets ``doc_id``, the row's number, and ``text``. The dropped numbers grow with the corpus, so both
+    sides of the join are shuffled at every size.
+    """
+    rows, row = numbered(docs)
+    dropped = find(rows.select(F.col(row).alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias(row))
+    return rows.join(dropped.hint("merge"), row, "left_anti").select(docs.columns)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_of, without
+from riskloom.llm.common import only_kept, stored, text_of
 from riskloom.sources.tables import read_table
 
 HEAD_BYTES = 64
@@ -124,8 +124,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with one document of each group of equal texts; the stage of the corpus pipeline."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """``docs`` with one row of each group of equal texts, whatever their ids; the stage of the corpus pipeline.
+
+    The row with the most characters stays, then the first stored one.
+    """
+    return only_kept(docs, exact_duplicates)
 
 
 def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -22,10 +22,10 @@ from riskloom.llm.common import (
     block_pairs,
     connected_components,
     local_roots,
+    only_kept,
     sorted_groups,
     stored,
     text_of,
-    without,
 )
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
@@ -219,7 +219,7 @@ def near_duplicates(
     (the smallest ``doc_id`` that links reach), ``n_links`` (other documents linked directly,
     copies included) and ``kept`` (the document is its class's smallest). Documents
     without words, null texts included, link with nothing. A null ``doc_id`` is the smallest.
-    Rows repeated under one ``doc_id`` count as copies of each other.
+    Rows repeated under one ``doc_id`` count as copies of each other; :func:`drop_near_duplicates` tells them apart.
 
     Texts with equal n-grams are one document with copies throughout, so they never form
     pairs. Larger groups of similar texts are compared in pairs of blocks; only the number of
@@ -259,8 +259,8 @@ def near_duplicates(
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; a stage of the corpus pipeline."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """``docs`` with the first stored row of each group of near duplicates, whatever their ids; a stage of the corpus pipeline."""
+    return only_kept(docs, near_duplicates)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,16 @@ def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT_FOLD
 
 
+def _with_smallest_hashes(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows whose ids have the smallest hashes.
+
+    Hashes are spread evenly, so all but about ``n`` rows are filtered out before any are sorted.
+    """
+    share = min(1.0, (1.1 * n + 1000) / max(1, rows.count()))
+    near = F.xxhash64("doc_id") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63))
+    return rows.where(near).orderBy(F.xxhash64("doc_id")).limit(n)
+
+
 @dataclass
 class AdditiveModel:
     """Bin edges of each statistic, the weight of each bin, and a constant."""
@@ -153,16 +163,16 @@ def quality_score(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     held-out fold serve as positives. The class prior is the share of quality 1 among the
     labels outside that fold. At most ``fit_rows`` positives, unlabelled texts and labelled
     texts each, those with the smallest hashes of their ids, are used to fit; all texts are scored.
-    Null labels are ignored. Without any positive every score is the prior, or 0.5.
+    Null labels and those of absent documents are ignored. Without any positive every score is the prior, or 0.5.
     """
     ship_package(docs.sparkSession)
     marked = labels.where("quality is not null and doc_id is not null").where(~_held_out())
-    marked = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    usable = docs.select("doc_id").where("doc_id is not null").where(~_held_out())
+    marked = marked.groupBy("doc_id").agg(F.min("quality").alias("quality")).join(usable, "doc_id", "left_semi")
     share = marked.agg(F.avg("quality")).first()[0]
     prior = min(0.99, max(0.01, 0.5 if share is None else share))
     # Only ids are sampled from the whole table; then the texts of the sample are read.
-    some = lambda df: df.orderBy(F.xxhash64("doc_id")).limit(fit_rows)
-    usable = docs.select("doc_id").where("doc_id is not null").where(~_held_out())
+    some = lambda df: _with_smallest_hashes(df, fit_rows)
     sample = (
         some(marked).select("doc_id", "quality", F.lit("labelled").alias("use"))
         .union(some(marked.where("quality = 1")).select("doc_id", "quality", F.lit("positive")))

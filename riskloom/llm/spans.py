@@ -1,8 +1,8 @@
 """Passages that repeat across documents, found by runs of consecutive sentences and words.
 
 Every run of a few consecutive sentences is hashed, and the hashes of all
-documents are joined. The document with the smallest id keeps a repeated run; in
-the others its sentences are removed.
+documents are joined. The first document keeps a repeated run; in the others
+its sentences are removed.
 
 A passage can also start or end inside a sentence, or have few but long ones. What
 the sentences leave is therefore compared by runs of words, joined the same way. To
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, text_of
+from riskloom.llm.common import numbered, stored, text_of
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
@@ -230,11 +230,11 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, least_words
     """Remove from every document the passages that an earlier one already has.
 
     Reads ``doc_id`` and ``text``. A run of ``run`` sentences that several documents
-    share stays in the one with the smallest ``doc_id`` (null first), and there at its
+    share stays in the first of them, in stored order, and there at its
     first place; elsewhere its sentences go, if the stretch they form has at least
     ``least_words`` words. So does any run of ``least_words`` words or more, wherever in a
     sentence it starts or ends. Letter case and white space between words don't count.
-    Chinese characters and kana count as words. Null texts stay as they are. Rows repeated under one ``doc_id`` are taken for one document.
+    Chinese characters and kana count as words. Null texts stay as they are. Every row is a document, whatever its ``doc_id``.
     Returns the input columns with the new ``text``, and ``removed_sentences``, the number
     of sentences that went or lost words.
 
@@ -242,8 +242,9 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, least_words
     to one row per task before the shuffle.
     """
     ship_package(docs.sparkSession)
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    texts = docs.select(key.alias("key"), text_of("text").alias("text"))
+    rows, row = numbered(docs)
+    key = F.col(row)
+    texts = rows.select(key.alias("key"), text_of("text").alias("text"))
     measured = stored(_measured(texts, run, least_words), "sentence-runs")
     starts = _repeats(measured.select("key", F.posexplode("runs").alias("start", "run")))
     found = stored(_open_anchors(measured, starts, run), "anchors")
@@ -260,7 +261,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, least_words
         return pd.DataFrame(done, columns=["text", "n"])
 
     kept = [c for c in docs.columns if c not in ("text", "removed_sentences")]
-    rows = docs.select(F.struct(*kept).alias("doc"), "text", key.alias("key")).join(starts.hint("merge"), "key", "left")
+    rows = rows.select(F.struct(*kept).alias("doc"), "text", key.alias("key")).join(starts.hint("merge"), "key", "left")
     touched = F.when(F.col("starts").isNotNull() | F.col("word_starts").isNotNull(), text_of("text"))
     rows = rows.withColumn("clean", clean(touched, "starts", "word_starts"))
     text = F.when(F.col("clean.n") > 0, F.col("clean.text")).otherwise(F.col("text")).alias("text")

@@ -193,6 +193,11 @@ def test_quality_without_labels(spark, docs):
     assert len(rows) == len(ODD_TEXTS) and {r.score for r in rows} == {0.5}
 
 
+def test_quality_ignores_labels_of_absent_documents(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000, 1100)], "doc_id bigint, quality int")
+    assert {r.score for r in quality.quality_scores(docs, labels).collect()} == {0.5}
+
+
 def test_pipeline_stages_take_effect(spark, sf0001):
     kept = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, n = kept.columns, kept.count()

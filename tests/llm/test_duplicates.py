@@ -183,3 +183,14 @@ def test_embedding_links_match_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in [*range(240, 246), 250])
     assert found[252].component_id == 251 and not found[252].kept
     assert embeddings.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [exact.drop_exact_duplicates, jaccard.drop_near_duplicates, spans.drop_repeated_spans])
+def test_rows_that_share_an_id_keep_each_text_once(spark, stage):
+    r = random.Random(9)
+    one, two, three = (" ".join(prose(r, 60)) for _ in range(3))
+    texts = [(1, one), (1, two), (1, two), (2, one), (None, three), (None, three), (3, two)]
+    kept = stage(spark, docs_of(spark, texts), "")
+    assert kept.columns == ["doc_id", "text", "keep_id", "key"]
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three])
+
