@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,16 +173,26 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def _reads_files(df: DataFrame) -> bool:
+    """Whether ``df`` selects rows of files without moving them."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """A stored copy of ``docs`` in which every row has its own number, and the name of that column.
+    """``docs`` with an own number for every row, and the name of that column.
 
-    Rows that share a ``doc_id``, or have none, can be told apart by it. The numbers are stored, so they
-    stay the same when a task runs again.
+    Rows that share a ``doc_id``, or have none, can be told apart by it. Rows read from files are split over tasks in
+    the same way each time, so their numbers stay the same; others are stored with their numbers first.
     """
     name = "_row"
     while name in docs.columns:
         name += "_"
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    rows = docs.withColumn(name, F.monotonically_increasing_id())
+    return rows if _reads_files(docs) else stored(rows, "numbered"), name
 
 
 def only_kept(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import common, embeddings, exact, jaccard, spans
 
@@ -190,7 +191,21 @@ def test_rows_that_share_an_id_keep_each_text_once(spark, stage):
     r = random.Random(9)
     one, two, three = (" ".join(prose(r, 60)) for _ in range(3))
     texts = [(1, one), (1, two), (1, two), (2, one), (None, three), (None, three), (3, two)]
-    kept = stage(spark, docs_of(spark, texts), "")
-    assert kept.columns == ["doc_id", "text", "keep_id", "key"]
-    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three])
+    docs = docs_of(spark, texts)
+    for rows in (docs, common.stored(docs.repartition(4), "test-rows")):
+        kept = stage(spark, rows, "")
+        assert kept.columns == ["doc_id", "text", "keep_id", "key"]
+        assert sorted(r.text for r in kept.collect()) == sorted([one, two, three])
+
+
+def test_rows_of_files_keep_their_numbers(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").repartition(7)
+    assert not common._reads_files(docs)
+    files = common.stored(docs, "test-rows")
+    assert common._reads_files(files)
+    rows, row = common.numbered(files)
+    again = rows.where("length(text) > 500").select("doc_id", F.col(row).alias("again"))
+    same = rows.select("doc_id", row, "text").join(again, "doc_id")
+    assert same.count() > 0 and same.where(F.col(row) != F.col("again")).count() == 0
+    assert rows.select(row).distinct().count() == docs.count()
 
