@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,12 +173,11 @@ def text_of(column: str) -> Column:
 
 
 def _reads_files(df: DataFrame) -> bool:
-    """Whether ``df`` selects rows of files without moving them."""
-    try:
-        df.select("_metadata.row_index")
-    except AnalysisException:
-        return False
-    return True
+    """Whether ``df`` only selects rows of files, without moving them between tasks."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.children().head()
+    return node.nodeName() == "LogicalRelation"
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
