@@ -106,14 +106,13 @@ def score_records(
 def prediction_log(scored: DataFrame, logged_at: _dt.datetime) -> DataFrame:
     """Log rows of served predictions, from the result of :func:`score_records` with its inputs.
 
-    ``prediction_id`` follows from the request and the record's position in it, of which a request has at most
-    ``MAX_BATCH_RECORDS``, so a replay gives the same ids.
+    ``prediction_id`` is a 64-bit hash of the request and the record's position in it, so a replay gives the same ids.
     """
     codes = [f for f, kind in ((x[1], x[2]) for x in preset.SCORING_FIELDS) if kind == "integer"]
     return scored.select(
         "request_id",
         "position",
-        (F.col("request_id") * preset.MAX_BATCH_RECORDS + F.col("position")).cast("bigint").alias("prediction_id"),
+        F.xxhash64("request_id", "position").alias("prediction_id"),
         "model_version",
         "scored_at",
         F.lit(logged_at).cast("timestamp").alias("logged_at"),

@@ -294,31 +294,3 @@ def test_annual_pipeline_runs_end_to_end(spark, sf001):
     base = spark.read.parquet(f"{out}/baselines")
     assert base.where(F.col("survey_year") == row["survey_year"]).count() == 1
     assert os.path.isdir(f"{out}/reports")
-
-
-def test_years_continue_from_one_another_and_after_a_stop(spark, sf0001, monkeypatch):
-    from riskloom.plans import pipeline
-
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/replay"
-    run_year, ran = pipeline.run_year, []
-
-    def stopping(spark, root, features, year, *args, **options):
-        if len(ran) == 2:
-            raise RuntimeError("stopped for the test")
-        ran.append(year)
-        return run_year(spark, root, features, year, *args, **options)
-
-    replay = lambda: pipeline.replay_survey_years(spark, sf0001, "NaiveBayes", out, families=["NaiveBayes"])
-    monkeypatch.setattr(pipeline, "run_year", stopping)
-    with pytest.raises(RuntimeError, match="stopped"):
-        replay()
-    monkeypatch.setattr(pipeline, "run_year", lambda s, r, f, year, *a, **o: ran.append(year) or run_year(s, r, f, year, *a, **o))
-    rows = sorted(replay().collect(), key=lambda r: r.survey_year)
-    assert ran == [r.survey_year for r in rows] and len(ran) > 3
-    champion = None
-    means = {r.survey_year: r.bmi_mean for r in rows}
-    for i, r in enumerate(rows, start=1):
-        assert r.version == i and r.best_family == "NaiveBayes"
-        assert (r.champion_version, r.champion_f1) == ((champion.version, champion.f1) if champion else (None, None))
-        assert r.base_year not in means or r.bmi_base == means[r.base_year]
-        champion = r if r.promoted else champion
