@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import preset
-from riskloom.models import boosting
+from riskloom.models import boosting, cuts
 from riskloom.models.data import YearData
 from riskloom.models.stages import ClassProbabilities, GaussianNBScorer, argmax_stage, scaling_stage
 from riskloom.operators import bayes, metrics
@@ -103,6 +103,33 @@ def fit_forest(data: YearData, n_trees: int, max_depth: int, min_leaf: int = pre
     return finish(prefix + [model, ClassProbabilities(inputCols=["prob_vec"])])
 
 
+def tree_scores(data: YearData, depths: Sequence[int]) -> dict[int, float]:
+    """Validation macro F1 of the tree of each depth, without a split minimum."""
+    model = fit_tree(data, max(depths), min_split=0)
+    nodes = cuts.Nodes.of(data.rows.sparkSession, [_fitted(model)])
+    rows = apply(input_stages(data, scaled=True)[:1], data.part("validation"))
+    return dict(zip(depths, cuts.macro_f1(nodes, rows, [f"z_{f}" for f in preset.FEATURES], [(1, d) for d in depths])))
+
+
+def forest_scores(data: YearData, sizes: Sequence[int], depths: Sequence[int], seed: int = preset.SPLIT_SEED) -> dict[tuple[int, int], float]:
+    """Validation macro F1 of the forest of each size and depth, without a leaf minimum.
+
+    The largest forest is grown in parts at the same time, each with the trees that the next size adds.
+    """
+    steps = sorted(set(sizes))
+    parts = [n - before for before, n in zip([0, *steps], steps)]
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        grown = list(pool.map(lambda i: fit_forest(data, parts[i], max(depths), min_leaf=1, seed=seed + i), range(len(parts))))
+    nodes = cuts.Nodes.of(data.rows.sparkSession, [_fitted(m) for m in grown])
+    settings = [(n, d) for n in steps for d in depths]
+    return dict(zip(settings, cuts.macro_f1(nodes, data.part("validation"), preset.FEATURES, settings)))
+
+
+def _fitted(model: PipelineModel):
+    """The trees' own stage, which follows the vector assembly."""
+    return next(after for before, after in zip(model.stages, model.stages[1:]) if isinstance(before, VectorAssembler))
+
+
 def boosted_trees(data: YearData, rounds: int, rates: Sequence[float], depth: int = preset.BOOST_DEPTH,
                   subsample: float = preset.BOOST_SUBSAMPLE, seed: int = preset.SPLIT_SEED,
                   max_bins: int = MAX_BINS, start: PipelineModel | None = None) -> list[PipelineModel]:

@@ -28,31 +28,29 @@ def chosen(trials: list[dict]) -> dict:
     return next(t for t in trials if t["chosen"])
 
 
-def tune_tree(data: YearData, depths=preset.TREE_DEPTHS, parallelism: int = 4) -> list[dict]:
-    """Depth trials of the decision tree (leaf minimum kept, no split minimum)."""
+def tune_tree(data: YearData, depths=preset.TREE_DEPTHS) -> list[dict]:
+    """Depth trials of the decision tree (leaf minimum kept, no split minimum), from one tree of the largest depth."""
     trials = [{"trial_no": i, "max_depth": d} for i, d in enumerate(depths, start=1)]
-    scored = families.run_trials(lambda p: families.fit_tree(data, p["max_depth"], min_split=0), data, trials, parallelism)
+    scores = families.tree_scores(data, depths)
+    scored = [{**t, "val_f1_macro": scores[t["max_depth"]]} for t in trials]
     return _mark(scored, None, lambda t: t["max_depth"] == preset.TREE_FALLBACK_DEPTH)
 
 
-def tune_forest(data: YearData, parallelism: int = 4) -> list[dict]:
-    """Two-stage forest search: sizes at depth 10, then depths with the chosen size; no leaf minimum."""
-    stage1 = [
-        {"trial_no": i, "stage": 1, "n_trees": n, "max_depth": preset.FOREST_SEARCH_DEPTH}
-        for i, n in enumerate(preset.FOREST_SIZES, start=1)
-    ]
+def tune_forest(data: YearData, sizes=preset.FOREST_SIZES, depths=preset.FOREST_DEPTHS) -> list[dict]:
+    """Two-stage forest search: sizes at depth 10, then depths with the chosen size; no leaf minimum.
 
-    def fit(p):
-        return families.fit_forest(data, p["n_trees"], p["max_depth"], min_leaf=1)
+    All trials are parts of one forest of the largest size and depth.
+    """
+    first = preset.FOREST_SEARCH_DEPTH
+    scores = families.forest_scores(data, sizes, sorted({first, *depths}))
 
-    s1 = families.run_trials(fit, data, stage1, parallelism)
-    s1 = _mark(s1, None, lambda t: t["n_trees"] == preset.FOREST_FALLBACK_SIZE)
+    def trials(stage: int, start: int, settings: list[tuple[int, int]]) -> list[dict]:
+        return [{"trial_no": i, "stage": stage, "n_trees": n, "max_depth": d, "val_f1_macro": scores[n, d]}
+                for i, (n, d) in enumerate(settings, start=start)]
+
+    s1 = _mark(trials(1, 1, [(n, first) for n in sizes]), None, lambda t: t["n_trees"] == preset.FOREST_FALLBACK_SIZE)
     n_trees = chosen(s1)["n_trees"]
-    stage2 = [
-        {"trial_no": len(stage1) + i, "stage": 2, "n_trees": n_trees, "max_depth": d}
-        for i, d in enumerate(preset.FOREST_DEPTHS, start=1)
-    ]
-    s2 = families.run_trials(fit, data, stage2, parallelism)
+    s2 = trials(2, len(sizes) + 1, [(n_trees, d) for d in depths])
     return s1 + _mark(s2, None, lambda t: t["max_depth"] == preset.FOREST_FALLBACK_DEPTH)
 
 

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from riskloom.models import families, search
+from riskloom.plans import training
 
 
 @pytest.fixture
 def scores(monkeypatch):
-    """A dict from a trial's number to its validation score; others score 0."""
-    given: dict[int, float] = {}
-
-    def run_trials(fit, data, trials, parallelism=4):
-        return [{**t, "val_f1_macro": given.get(t["trial_no"], 0.0)} for t in trials]
-
-    monkeypatch.setattr(families, "run_trials", run_trials)
+    """A dict from a trial's depth, or size and depth, to its validation score; others score 0."""
+    given: dict = defaultdict(float)
+    monkeypatch.setattr(families, "tree_scores", lambda data, depths: given)
+    monkeypatch.setattr(families, "forest_scores", lambda data, sizes, depths: given)
     return given
 
 
 def test_tree_search_marks_the_earliest_best_depth(scores):
-    scores.update({2: 0.4, 4: 0.6, 5: 0.6})
+    scores.update({4: 0.4, 6: 0.6, 7: 0.6})
     trials = search.tune_tree(None)
     assert [t["max_depth"] for t in trials] == [3, 4, 5, 6, 7, 8]
     assert [t["trial_no"] for t in trials if t["chosen"]] == [4]
@@ -31,7 +31,7 @@ def test_tree_search_falls_back_without_a_useful_trial(scores):
 
 
 def test_forest_search_takes_the_size_of_its_first_stage(scores):
-    scores.update({3: 0.5, 8: 0.7, 6: 0.6})
+    scores.update({(200, 10): 0.5, (200, 15): 0.7, (200, 12): 0.6, (300, 8): 0.9})
     trials = search.tune_forest(None)
     assert [(t["stage"], t["n_trees"], t["max_depth"]) for t in trials if t["chosen"]] == [(1, 200, 10), (2, 200, 15)]
     assert {t["n_trees"] for t in trials if t["stage"] == 2} == {200}
@@ -42,9 +42,21 @@ def test_forest_search_falls_back_in_both_stages(scores):
     assert [(t["stage"], t["n_trees"], t["max_depth"]) for t in trials if t["chosen"]] == [(1, 100, 10), (2, 100, 10)]
 
 
-def test_tree_trials_have_no_split_minimum(monkeypatch):
-    asked = []
-    monkeypatch.setattr(families, "fit_tree", lambda data, depth, **options: asked.append((depth, options)))
-    monkeypatch.setattr(families, "run_trials", lambda fit, data, trials, parallelism=4: [fit(t) or {**t, "val_f1_macro": 0.0} for t in trials])
-    search.tune_tree(None)
-    assert asked == [(d, {"min_split": 0}) for d in (3, 4, 5, 6, 7, 8)]
+@pytest.fixture(scope="module")
+def year(spark, sf0001):
+    data = training.year_data(spark, sf0001)
+    yield data
+    data.release()
+
+
+def test_tree_trials_score_as_trees_fitted_for_their_depth(year):
+    depths = [2, 3, 5]
+    own = {d: families.macro_f1(families.predict(families.fit_tree(year, d, min_split=0), year.part("validation"))) for d in depths}
+    assert families.tree_scores(year, depths) == pytest.approx(own)
+
+
+def test_forest_trials_score_as_the_first_trees_of_the_forest(year):
+    scores = families.forest_scores(year, [4, 9], [3, 6])
+    assert set(scores) == {(4, 3), (4, 6), (9, 3), (9, 6)}
+    own = families.fit_forest(year, 4, 6, min_leaf=1)
+    assert scores[4, 6] == pytest.approx(families.macro_f1(families.predict(own, year.part("validation"))))
