@@ -1,12 +1,13 @@
-"""Which trial a search marks, with invented scores in place of fitted models."""
+"""Which trial a search marks, with invented scores; scores of trials and epochs against models of their own."""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pytest
 
-from riskloom.models import families, search
+from riskloom.models import families, mlp, search
 from riskloom.plans import training
 
 
@@ -60,3 +61,14 @@ def test_forest_trials_score_as_the_first_trees_of_the_forest(year):
     assert set(scores) == {(4, 3), (4, 6), (9, 3), (9, 6)}
     own = families.fit_forest(year, 4, 6, min_leaf=1)
     assert scores[4, 6] == pytest.approx(families.macro_f1(families.predict(own, year.part("validation"))))
+
+
+def test_the_network_of_the_best_epoch_is_kept(year):
+    model, log, best = mlp.train_mlp(year, hidden=[6], max_epochs=12, patience=2, iters_per_epoch=8)
+    losses = [e.val_loss for e in log]
+    assert [e.epoch for e in log] == list(range(1, len(log) + 1))
+    assert best == 1 + losses.index(min(losses))
+    assert len(log) == min(12, best + 2)
+    rows = families.predict(model, year.part("validation")).collect()
+    assert all(abs(r.p0 + r.p1 + r.p2 - 1) < 1e-6 for r in rows)
+    assert sum(-math.log(r[f"p{r.label}"]) for r in rows) / len(rows) == pytest.approx(min(losses), rel=1e-6)
