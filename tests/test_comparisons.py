@@ -88,3 +88,9 @@ def test_models_are_tested_on_their_own_and_later_years(spark, sf0001):
     assert set(found) == {(a, b) for a in years for b in years if a <= b}
     assert all(r.f1_fall_pct == 0 for (a, b), r in found.items() if a == b)
     assert len({found[a, years[-1]].n_rows for a in years[:-1]}) == 1
+
+
+def test_a_model_scores_only_the_rows_that_test_it(spark):
+    made = [(2019, "test"), (2020, "train"), (2020, "validation"), (2020, "test"), (2021, "train"), (2021, "test")]
+    rows = generalization.tested_rows(spark.createDataFrame(made, "survey_year int, split string"), 2020).collect()
+    assert sorted((r.train_year, r.test_year, r.split) for r in rows) == [(2020, 2020, "test"), (2020, 2021, "test"), (2020, 2021, "train")]
