@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from riskloom import preset
 from riskloom.plans import drift, evaluation, prepare, registry, survey, validation
 
 JVM_ONLY = [
@@ -42,3 +43,8 @@ def test_no_single_partition_exchange(spark, sf0001, job):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = executed_plan(survey.class_distribution(spark, sf0001))
     assert "remarks" not in plan and "hv105" not in plan and "household_id" not in plan
+
+
+def test_survey_cells_are_parsed_once(spark, sf0001):
+    plan = executed_plan(survey.clean_features(spark, sf0001))
+    assert plan.count(preset.NUMERAL_PATTERN) == len(preset.RAW_MEASURES)
