@@ -305,35 +305,37 @@ def records_payload(rows: DataFrame) -> DataFrame:
 def model_roundtrip_check(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """Trained, reloaded and scoring-path predictions of every family on the year's test rows.
 
-    Each model is saved with its scaling, loaded back in a new session, and
+    Each saved model is loaded back, with its scaling, in a new session, and
     the test rows are also sent through request validation as JSON records.
     """
     _, models, data, out_dir = train_all(spark, root, year)
     test = data.part("test")
-    scored_inputs = validate_score_records(records_payload(test)).select(
-        F.col("request_id").alias("row_id"), *preset.FEATURES
+    served = validate_score_records(records_payload(test)).select(
+        F.col("request_id").alias("row_id"), F.struct(*preset.FEATURES).alias("served")
     )
+    # The models score the same stored rows, so their predictions need no join.
+    rows = test.select("row_id", F.struct(*preset.FEATURES).alias("surveyed")).join(served, "row_id").checkpoint()
+    paths = {r["family"]: r["model_path"] for r in spark.read.parquet(f"{out_dir}/model_runs").select("family", "model_path").collect()}
     other = spark.newSession()
-    parts = []
-    for fam, model in models.items():
-        path = f"{out_dir}/roundtrip/{fam}"
-        model.write().save(path)
-        reloaded = PipelineModel.read().session(other).load(path)
-        a = families.predict(model, test, ["row_id"]).select("row_id", *[F.col(c).alias(f"a_{c}") for c in ("p0", "p1", "p2", "prediction")])
-        b = families.predict(reloaded, test, ["row_id"]).select("row_id", *[F.col(c).alias(f"b_{c}") for c in ("p0", "p1", "p2", "prediction")])
-        c = families.predict(model, scored_inputs, ["row_id"]).select("row_id", *[F.col(x).alias(f"c_{x}") for x in ("p0", "p1", "p2", "prediction")])
-        j = a.join(b, "row_id").join(c, "row_id")
-        gaps = [F.abs(F.col(f"{x}_p{k}") - F.col(f"{y}_p{k}")) for k in range(3) for x, y in (("a", "b"), ("a", "c"), ("b", "c"))]
-        parts.append(j.select(
-            F.lit(fam).alias("family"), "row_id",
-            F.col("a_prediction").alias("prediction_trained"),
-            F.col("b_prediction").alias("prediction_reloaded"),
-            F.col("c_prediction").alias("prediction_scored"),
+    outputs = ["p0", "p1", "p2", "prediction"]
+
+    def compared(family: str) -> DataFrame:
+        found = rows
+        reloaded = PipelineModel.read().session(other).load(paths[family])
+        for name, model, inputs in (("a", models[family], "surveyed"), ("b", reloaded, "surveyed"), ("c", models[family], "served")):
+            kept = found.columns
+            scored = families.predict(model, found.select("*", f"{inputs}.*"), kept)
+            found = scored.select(*kept, F.struct(*outputs).alias(name))
+        gaps = [F.abs(F.col(f"{x}.p{k}") - F.col(f"{y}.p{k}")) for k in range(3) for x, y in (("a", "b"), ("a", "c"), ("b", "c"))]
+        return found.select(
+            F.lit(family).alias("family"), "row_id",
+            F.col("a.prediction").alias("prediction_trained"),
+            F.col("b.prediction").alias("prediction_reloaded"),
+            F.col("c.prediction").alias("prediction_scored"),
             F.greatest(*gaps).alias("max_prob_gap"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.checkpoint(eager=True)
+        ).checkpoint()
+
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        out = functools.reduce(DataFrame.unionByName, pool.map(compared, models))
     data.release()
     return out

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -294,3 +295,16 @@ def test_annual_pipeline_runs_end_to_end(spark, sf001):
     base = spark.read.parquet(f"{out}/baselines")
     assert base.where(F.col("survey_year") == row["survey_year"]).count() == 1
     assert os.path.isdir(f"{out}/reports")
+
+
+def test_saved_models_predict_like_trained_ones(spark, sf0001, monkeypatch):
+    names, written = ["MLP", "NaiveBayes"], []
+    train, write = training.train_all, PipelineModel.write
+    monkeypatch.setattr(training, "train_all", lambda *a: train(*a, names=names))
+    monkeypatch.setattr(PipelineModel, "write", lambda model: written.append(model) or write(model))
+    rows = training.model_roundtrip_check(spark, sf0001).collect()
+    n = len({r.row_id for r in rows})
+    assert n and sorted({(r.family, r.row_id) for r in rows}) == sorted((r.family, r.row_id) for r in rows)
+    assert {f: sum(r.family == f for r in rows) for f in names} == dict.fromkeys(names, n)
+    assert all(r.prediction_trained == r.prediction_reloaded == r.prediction_scored and r.max_prob_gap <= 1e-9 for r in rows)
+    assert len(written) == len(names), "the registered models are the ones to reload"
