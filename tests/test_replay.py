@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import pipeline
+from riskloom.models.data import prepare_year, prepare_years
+from riskloom.plans import pipeline, survey, training
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
@@ -40,3 +42,31 @@ def test_years_continue_each_other_and_a_stopped_replay(spark, sf0001):
             assert row.bmi_base == rows[row.base_year].bmi_mean
         champion = row if row.promoted else champion
     assert rows[2023].base_year == 2022
+
+
+def test_years_prepared_together_get_the_data_of_each_alone(spark, sf0001):
+    features = survey.clean_features(spark, sf0001).checkpoint()
+    split, together = prepare_years(features, [2021, 2023])
+    for data in together:
+        own = prepare_year(features, data.year)
+        assert (data.n_rows, data.weights) == (own.n_rows, own.weights)
+        assert data.means == pytest.approx(own.means) and data.scales == pytest.approx(own.scales)
+        assert data.split.select(own.split.columns).collect() == own.split.collect()
+        own.release()
+    split.unpersist()
+
+
+def test_years_that_are_trained_together_are_gated_in_turn(spark, sf0001):
+    out, years = scratch_path(spark, "test-gates"), [2021, 2022, 2023]
+    features = survey.clean_features(spark, sf0001).where(F.col("survey_year").isin(years)).checkpoint()
+    split, data = prepare_years(features, years)
+    trained = {d.year: training.train_families(d, out, ["NaiveBayes"]) for d in data}
+    reported = pipeline.report_drift(spark, sf0001, features, years, out)
+    rows = pipeline.finish_years(spark, sf0001, trained, reported, "NaiveBayes", out, "t").orderBy("survey_year").collect()
+    split.unpersist()
+    assert [r.version for r in rows] == [1, 2, 3] and rows[0].reason in ("first version", "below floor")
+    champion = None
+    for before, row in zip([None, *rows], rows):
+        assert (row.champion_version, row.champion_f1) == ((champion.version, champion.f1) if champion else (None, None))
+        assert before is None or (row.base_year, row.bmi_base) == (before.survey_year, before.bmi_mean)
+        champion = row if row.promoted else champion

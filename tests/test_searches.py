@@ -56,6 +56,21 @@ def test_tree_trials_score_as_trees_fitted_for_their_depth(year):
     assert families.tree_scores(year, depths) == pytest.approx(own)
 
 
+@pytest.mark.parametrize("min_split", [0, 50])
+def test_a_deep_tree_cut_off_is_the_tree_fitted_for_that_depth(year, min_split):
+    deep = families.fit_tree(year, 6, min_split=0)
+    for depth in (1, 3, 6):
+        cut, own = (families.fit_tree(year, depth, min_split=min_split, grown=g) for g in (deep, None))
+        cut, own = (next(s for s in m.stages if hasattr(s, "toDebugString")).toDebugString.split("\n", 1)[1] for m in (cut, own))
+        assert cut == own
+
+
+def test_boosting_trials_are_scored_as_each_model_alone(year):
+    models = families.boosted_trees(year, 3, [0.5, 0.1])
+    own = [families.macro_f1(families.predict(m, year.part("validation"))) for m in models]
+    assert families.trial_scores(models, year) == pytest.approx(own)
+
+
 def test_forest_trials_score_as_the_first_trees_of_the_forest(year):
     scores = families.forest_scores(year, [4, 9], [3, 6])
     assert set(scores) == {(4, 3), (4, 6), (9, 3), (9, 6)}
